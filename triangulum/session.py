@@ -7,6 +7,7 @@ every executor can reach, never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,11 @@ def work_dir(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``, also used for ``checkpoint()``."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        # A single-machine session may use a fresh local folder of its own.
+        path = tempfile.mkdtemp(prefix="triangulum-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
