@@ -42,7 +42,8 @@ def join_on_vertex(df: DataFrame, key: str, table: DataFrame, hot: DataFrame,
         *[F.col(c).alias(f"_h_{c}") for c in attrs]))
     x = df.join(hot_b, F.col(key) == F.col("_hk"), "left")
     is_hot = F.col("_hot").isNotNull()
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    scalars = [c for c, t in df.dtypes if not t.startswith(("array", "map", "struct"))]
+    spread = F.xxhash64(*[F.col(c) for c in scalars])
     x = x.withColumn("_jk", F.when(is_hot, spread).otherwise(F.col(key))).withColumn("_jh", is_hot)
     cold = table.select(F.col("vertex").alias("_ck"), F.lit(True).alias("_cold"),
                         *[F.col(c).alias(f"_c_{c}") for c in attrs])

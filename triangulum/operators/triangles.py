@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triangulum.operators.degrees import attach_degree, degrees_of_pairs
+from triangulum.operators.degrees import attach_degree
 from triangulum.operators.edges import canonicalize, undirected_pairs
 from triangulum.operators.skew import hot_vertices, join_on_vertex
 
@@ -36,7 +36,8 @@ class Graph:
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
         self.edges = pairs.where(F.col("a") < F.col("b"))
-        self.degrees = degrees_of_pairs(pairs)
+        self.profile = vertex_profile(pairs)
+        self.degrees = self.profile.select("vertex", "degree")
         self.hot = hot_vertices(self.degrees)
 
     @classmethod
@@ -79,6 +80,18 @@ class Graph:
         return count_from_candidates(self.candidates())
 
 
+def vertex_profile(pairs: DataFrame) -> DataFrame:
+    """Per vertex: ``degree`` (a loop adds 1), ``simple_degree`` (neighbors other than
+    itself) and ``loop`` (has a self-follow), from distinct pairs ``(a, b)``, ``a <= b``."""
+    a, b = F.col("a"), F.col("b")
+    ends = F.when(a == b, F.array(a)).otherwise(F.array(a, b))
+    return (pairs.select(F.explode(ends).alias("vertex"), (a == b).cast("int").alias("_loop"))
+            .groupBy("vertex")
+            .agg(F.count(F.lit(1)).alias("degree"), F.max("_loop").alias("_l"))
+            .select("vertex", "degree", (F.col("degree") - F.col("_l")).alias("simple_degree"),
+                    (F.col("_l") == 1).alias("loop")))
+
+
 def orient_rows(x: DataFrame) -> DataFrame:
     """Orient ``(a, b, a_degree, b_degree)`` rows from lower to higher ``(degree, id)``."""
     a_low = (F.col("a_degree") < F.col("b_degree")) | (
