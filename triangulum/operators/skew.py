@@ -44,7 +44,10 @@ def join_on_vertex(df: DataFrame, key: str, table: DataFrame, hot: DataFrame,
     is_hot = F.col("_hot").isNotNull()
     scalars = [c for c, t in df.dtypes if not t.startswith(("array", "map", "struct"))]
     spread = F.xxhash64(*[F.col(c) for c in scalars])
-    x = x.withColumn("_jk", F.when(is_hot, spread).otherwise(F.col(key))).withColumn("_jh", is_hot)
+    # Hot rows and rows with a null key are spread by a row hash: they never match a
+    # cold row, and they must not all land in one partition.
+    spread_row = is_hot | F.col(key).isNull()
+    x = x.withColumn("_jk", F.when(spread_row, spread).otherwise(F.col(key))).withColumn("_jh", spread_row)
     cold = table.select(F.col("vertex").alias("_ck"), F.lit(True).alias("_cold"),
                         *[F.col(c).alias(f"_c_{c}") for c in attrs])
     y = x.join(cold, (F.col("_jk") == F.col("_ck")) & ~F.col("_jh"), "left")
