@@ -15,11 +15,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triangulum.operators.degrees import attach_degree
 from triangulum.operators.edges import drop_null_endpoints
 from triangulum.operators.metrics import one_row
-from triangulum.operators.skew import join_on_vertex
-from triangulum.operators.triangles import Graph
+from triangulum.operators.triangles import Graph, attributed_triangles
 
 FORWARD, BACKWARD, MUTUAL = 1, 2, 3
 
@@ -83,23 +81,10 @@ def directed_triangles(follows: DataFrame) -> DataFrame:
     ``f_xy`` has bit 1 when ``x→y`` is a follow and bit 2 when ``y→x`` is.
     """
     d = dyads(follows)
-    g = Graph.from_edges(d.select("a", "b"))
-    x = attach_degree(d, "a", g.degrees, "a_degree", g.hot)
-    x = attach_degree(x, "b", g.degrees, "b_degree", g.hot)
-    a_low = (F.col("a_degree") < F.col("b_degree")) | (
-        (F.col("a_degree") == F.col("b_degree")) & (F.col("a") < F.col("b")))
-    oriented = x.select(F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("src"),
-                        F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("dst"),
-                        F.when(a_low, F.col("flag")).otherwise(_reverse(F.col("flag"))).alias("flag"))
-    maps = oriented.groupBy(F.col("src").alias("vertex")).agg(
-        F.map_from_entries(F.collect_list(F.struct("dst", "flag"))).alias("m"))
-    per_edge = maps.select(F.col("vertex").alias("u"), F.explode("m").alias("v", "f_uv"),
-                           F.col("m").alias("mu"))
-    joined = join_on_vertex(per_edge, "v", maps.select("vertex", F.col("m").alias("mv")), g.hot)
-    common = F.array_intersect(F.map_keys("mu"), F.map_keys("mv"))
-    return joined.select("u", "v", "f_uv", "mu", "mv", F.explode(common).alias("w")).select(
-        "u", "v", "w", "f_uv", F.element_at("mu", F.col("w")).alias("f_uw"),
-        F.element_at("mv", F.col("w")).alias("f_vw"))
+    t = attributed_triangles(Graph.from_edges(d.select("a", "b")),
+                             d.select("a", "b", F.col("flag").alias("x")), swap=_reverse)
+    return t.select("u", "v", "w", F.col("x_uv").alias("f_uv"), F.col("x_uw").alias("f_uw"),
+                    F.col("x_vw").alias("f_vw"))
 
 
 def _arc(names: tuple[str, str]) -> Column:

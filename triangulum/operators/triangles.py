@@ -123,6 +123,33 @@ def count_from_candidates(candidates: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("triangles"))
 
 
+def attributed_triangles(g: Graph, attrs: DataFrame, swap=None) -> DataFrame:
+    """Every triangle of ``g`` once with a value carried by each of its three edges.
+
+    ``attrs`` holds ``(a, b, x)`` for every edge of ``g`` (``a < b``). Returns
+    ``(u, v, w, x_uv, x_uw, x_vw)`` with ``u < v < w`` in degree rank. ``swap`` maps an edge's
+    value when the orientation reverses ``(a, b)`` (for example, direction flags). The
+    out-neighbor lists become maps from neighbor to value, so the values come with the
+    intersection and no triangle is joined back to the edge table.
+    """
+    x = attach_degree(attrs, "a", g.degrees, "a_degree", g.hot)
+    x = attach_degree(x, "b", g.degrees, "b_degree", g.hot)
+    a_low = (F.col("a_degree") < F.col("b_degree")) | (
+        (F.col("a_degree") == F.col("b_degree")) & (F.col("a") < F.col("b")))
+    value = F.col("x") if swap is None else F.when(a_low, F.col("x")).otherwise(swap(F.col("x")))
+    oriented = x.select(F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("src"),
+                        F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("dst"), value.alias("x"))
+    maps = oriented.groupBy(F.col("src").alias("vertex")).agg(
+        F.map_from_entries(F.collect_list(F.struct("dst", "x"))).alias("m"))
+    per_edge = maps.select(F.col("vertex").alias("u"), F.explode("m").alias("v", "x_uv"),
+                           F.col("m").alias("mu"))
+    joined = join_on_vertex(per_edge, "v", maps.select("vertex", F.col("m").alias("mv")), g.hot)
+    common = F.array_intersect(F.map_keys("mu"), F.map_keys("mv"))
+    return joined.select("u", "v", "x_uv", "mu", "mv", F.explode(common).alias("w")).select(
+        "u", "v", "w", "x_uv", F.element_at("mu", F.col("w")).alias("x_uw"),
+        F.element_at("mv", F.col("w")).alias("x_vw"))
+
+
 def count_triangles(follows: DataFrame) -> DataFrame:
     """Exact triangle count of a follow table: nulls dropped, direction, repeats and
     self-follows ignored. One row, ``triangles``, 0 when there is none."""

@@ -5,9 +5,12 @@ structure. Each function takes a session and the tables folder and returns a laz
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from triangulum.operators import components as C
 from triangulum.operators import directed as Di
 from triangulum.operators import metrics as M
+from triangulum.operators import subgraphs as S
 from triangulum.operators.triangles import Graph, triangles_per_vertex_of
 from triangulum.sources import tables
 
@@ -86,3 +89,32 @@ def cyclic_triangles(spark: SparkSession, root: str) -> DataFrame:
 
 def transitive_triangles(spark: SparkSession, root: str) -> DataFrame:
     return Di.transitive_triangles(tables.follow_edges(spark, root))
+
+
+def triangles_among_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Triangle count of the graph induced by accounts whose status is exactly 'active'."""
+    active = (tables.accounts(spark, root, "account_id", "status")
+              .where(F.col("status") == "active").select(F.col("account_id").alias("vertex")))
+    return S.induced_count(tables.follow_edges(spark, root), active)
+
+
+def triangles_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per language (trimmed, lower case): accounts and triangles inside that language."""
+    acc = tables.accounts(spark, root, "account_id", "lang")
+    lang = F.lower(F.trim("lang"))
+    groups = acc.where(lang.isNotNull()).select(F.col("account_id").alias("vertex"), lang.alias("group"))
+    return S.triangles_by_group(tables.follow_edges(spark, root), groups).select(
+        F.col("group").alias("lang"), F.col("members").alias("accounts"), "triangles")
+
+
+def triangles_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return S.triangles_by_year(tables.follow_edges(spark, root, "src", "dst", "followed_at"))
+
+
+def connected_components(spark: SparkSession, root: str) -> DataFrame:
+    return C.connected_components(_graph(spark, root))
+
+
+def triangles_per_component(spark: SparkSession, root: str) -> DataFrame:
+    g = _graph(spark, root)
+    return C.component_triangles(g, C.connected_components(g))
