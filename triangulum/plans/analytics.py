@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triangulum.operators import approx as A
 from triangulum.operators import components as C
 from triangulum.operators import directed as Di
 from triangulum.operators import metrics as M
@@ -118,3 +119,24 @@ def connected_components(spark: SparkSession, root: str) -> DataFrame:
 def triangles_per_component(spark: SparkSession, root: str) -> DataFrame:
     g = _graph(spark, root)
     return C.component_triangles(g, C.connected_components(g))
+
+
+def approx_triangle_count(spark: SparkSession, root: str) -> DataFrame:
+    """Triangle count estimated from a seeded edge sample (rate 0.65)."""
+    return A.approx_triangles(tables.follow_edges(spark, root))
+
+
+def approx_transitivity(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_transitivity(tables.follow_edges(spark, root))
+
+
+def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_vertices(tables.follow_edges(spark, root))
+
+
+def approx_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_degree_quantiles(_graph(spark, root).degrees)
+
+
+def approx_top_followees(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_followees(tables.follow_edges(spark, root))
