@@ -4,8 +4,9 @@ Each round sends every vertex's label across each edge in both directions and ke
 smallest label seen; labels are attached to edges with :func:`join_on_vertex`, and the
 minimum per vertex is aggregated with partial aggregation, so neither step gathers a
 celebrity's neighborhood in one task. Rounds stop when no label changes, after at most the
-graph's diameter in rounds. Labels are checkpointed to the shared work folder each round,
-which cuts the lineage and lets a lost executor's work be recovered from the last round.
+graph's diameter in rounds. Labels are written to the shared work folder each round and read
+back, which cuts lineage and plan growth and lets a lost executor's work be recovered from
+the last round.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from pyspark.sql import functions as F
 
 from triangulum.operators.skew import join_on_vertex
 from triangulum.operators.triangles import Graph, triangles_per_vertex_of
-from triangulum.session import work_dir
+from triangulum.session import materialize
 
 MAX_ROUNDS = 200
 
 
 def connected_components(g: Graph, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(vertex, component)``: component = smallest vertex id in the vertex's component."""
-    work_dir(g.pairs.sparkSession)
-    edges = g.edges.checkpoint()
-    labels = g.vertices().select("vertex", F.col("vertex").alias("label")).checkpoint()
-    hot = g.hot.checkpoint()
+    edges = materialize(g.edges, "edges")
+    labels = materialize(g.vertices().select("vertex", F.col("vertex").alias("label")), "labels")
+    hot = materialize(g.hot, "hot-vertices")
     for _ in range(max_rounds):
         table = labels.select("vertex", F.col("label").alias("la"))
         x = join_on_vertex(edges, "a", table, hot)
@@ -36,7 +36,7 @@ def connected_components(g: Graph, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         new = (labels.join(best, "vertex", "left")
                .select("vertex", F.least("label", F.coalesce("best", "label")).alias("label"),
                        (F.col("best") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
+        new = materialize(new, "labels")
         changed = new.where("changed").limit(1).count()
         labels = new.select("vertex", "label")
         if changed == 0:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from triangulum.operators import approx as A
 from triangulum.operators import components as C
+from triangulum.operators import cores as K
 from triangulum.operators import directed as Di
 from triangulum.operators import metrics as M
 from triangulum.operators import subgraphs as S
@@ -140,3 +141,11 @@ def approx_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_followees(spark: SparkSession, root: str) -> DataFrame:
     return A.top_followees(tables.follow_edges(spark, root))
+
+
+def k_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return K.core_numbers(_graph(spark, root))
+
+
+def k_truss_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return K.truss_numbers(_graph(spark, root))

@@ -51,3 +51,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the work folder for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under a fresh path in the work folder and read it back.
+
+    This cuts both the lineage and the logical plan: iterative jobs use it once per round,
+    so neither recovery after a lost executor nor query planning grows with the rounds.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
