@@ -12,8 +12,10 @@ from triangulum.operators import components as C
 from triangulum.operators import cores as K
 from triangulum.operators import directed as Di
 from triangulum.operators import metrics as M
+from triangulum.operators import spam as Sp
 from triangulum.operators import subgraphs as S
 from triangulum.operators.triangles import Graph, triangles_per_vertex_of
+from triangulum.session import materialize, new_work_path
 from triangulum.sources import tables
 
 
@@ -149,3 +151,14 @@ def k_core_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def k_truss_numbers(spark: SparkSession, root: str) -> DataFrame:
     return K.truss_numbers(_graph(spark, root))
+
+
+def spam_account_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every account for spam; writes the scores and the held-out AUC to tables."""
+    accounts = tables.table(spark, root, "accounts")
+    features = materialize(Sp.account_features(accounts, tables.follow_edges(spark, root)), "account-features")
+    scores, auc = Sp.score_accounts(features)
+    out = new_work_path(spark, "spam-scores")
+    scores.write.parquet(out)
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.parquet(new_work_path(spark, "spam-auc"))
+    return spark.read.parquet(out)
