@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triangulum.operators.edges import drop_null_endpoints
-from triangulum.operators.metrics import one_row
-from triangulum.operators.triangles import Graph, attributed_triangles
+from triangulum.operators.metrics import edges_with_degrees, one_row
+from triangulum.operators.triangles import Graph, attributed_triangles, edge_support_of
 
 FORWARD, BACKWARD, MUTUAL = 1, 2, 3
 
@@ -122,3 +122,102 @@ def transitive_triangles(follows: DataFrame) -> DataFrame:
     """One row ``transitive``: ordered feed-forward triples ``a→b, b→c, a→c``."""
     return directed_triangles(follows).agg(
         F.coalesce(F.sum(transitive_count()), F.lit(0)).cast("bigint").alias("transitive"))
+
+
+TRIAD_TYPES = ["003", "012", "102", "021D", "021U", "021C", "111D", "111U",
+               "030T", "030C", "201", "120D", "120U", "120C", "210", "300"]
+
+
+def _rel(flag: Column, lower: bool) -> Column:
+    """The dyad seen from one end: ``out``, ``in`` or ``mut``; ``lower`` is true for the
+    endpoint the flag's forward bit starts from."""
+    fwd = (flag == FORWARD) if lower else (flag == BACKWARD)
+    return F.when(flag == MUTUAL, F.lit("mut")).when(fwd, F.lit("out")).otherwise(F.lit("in"))
+
+
+def _center_type(r1: Column, r2: Column) -> Column:
+    """Type of the open triad whose center has dyads of kinds ``r1`` and ``r2``."""
+    pair = F.array_sort(F.array(r1, r2))
+    return (F.when(pair == F.array(F.lit("out"), F.lit("out")), "021D")
+            .when(pair == F.array(F.lit("in"), F.lit("in")), "021U")
+            .when(pair == F.array(F.lit("in"), F.lit("out")), "021C")
+            .when(pair == F.array(F.lit("in"), F.lit("mut")), "111D")
+            .when(pair == F.array(F.lit("mut"), F.lit("out")), "111U")
+            .otherwise("201"))
+
+
+def triad_census(follows: DataFrame) -> DataFrame:
+    """The 16-type directed triad census ``(triad_type, triads)`` over all triples of the
+    ids named by follow rows with both ends present.
+
+    Triads are never enumerated one by one. Open two-dyad triads are counted per center
+    from its numbers of out-, in- and mutual neighbors, minus the center pairs that a
+    triangle closes; one-dyad triads per dyad as the ids joined to neither end; closed
+    triads are classified per triangle from the direction flags of its sides; ``003`` is
+    the remainder of ``C(n, 3)``.
+    """
+    kept = drop_null_endpoints(follows)
+    n = kept.select(F.explode(F.array("src", "dst")).alias("v")).distinct().agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"))
+    d = dyads(follows)
+    f = F.col("flag")
+    ends = d.select(F.inline(F.array(
+        F.struct(F.col("a").alias("vertex"), _rel(f, True).alias("rel")),
+        F.struct(F.col("b").alias("vertex"), _rel(f, False).alias("rel")))))
+    per_vertex = ends.groupBy("vertex").agg(
+        F.count(F.when(F.col("rel") == "out", 1)).alias("o"), F.count(F.when(F.col("rel") == "in", 1)).alias("i"),
+        F.count(F.when(F.col("rel") == "mut", 1)).alias("m"))
+    o, i, m = F.col("o"), F.col("i"), F.col("m")
+    open_all = per_vertex.agg(
+        F.sum(o * (o - 1) / 2).alias("021D"), F.sum(i * (i - 1) / 2).alias("021U"), F.sum(o * i).alias("021C"),
+        F.sum(m * i).alias("111D"), F.sum(m * o).alias("111U"), F.sum(m * (m - 1) / 2).alias("201"))
+
+    t = directed_triangles(follows)
+    fu, fv, fw = F.col("f_uv"), F.col("f_uw"), F.col("f_vw")
+    centers = t.select(F.explode(F.array(
+        _center_type(_rel(fu, True), _rel(fv, True)),
+        _center_type(_rel(fu, False), _rel(fw, True)),
+        _center_type(_rel(fv, False), _rel(fw, False)))).alias("type"))
+    closed_centers = centers.groupBy().pivot("type", ["021D", "021U", "021C", "111D", "111U", "201"]).count()
+    mutual = (fu == MUTUAL).cast("int") + (fv == MUTUAL).cast("int") + (fw == MUTUAL).cast("int")
+    # With one mutual dyad, the third vertex r sends to both ends, receives from both, or
+    # one of each.
+    def r_all(kind: str) -> Column:
+        return (F.when(fu == MUTUAL, (_rel(fv, False) == kind) & (_rel(fw, False) == kind))
+                .when(fv == MUTUAL, (_rel(fu, False) == kind) & (_rel(fw, True) == kind))
+                .otherwise((_rel(fu, True) == kind) & (_rel(fv, True) == kind)))
+
+    r_out, r_in = r_all("out"), r_all("in")
+    kind = (F.when(mutual == 3, "300").when(mutual == 2, "210")
+            .when(mutual == 1, F.when(r_out, "120D").when(r_in, "120U").otherwise("120C"))
+            .otherwise(F.when(cycle_count() > 0, "030C").otherwise("030T")))
+    closed = t.select(kind.alias("type")).groupBy().pivot("type", ["030T", "030C", "120D", "120U", "120C", "210", "300"]).count()
+
+    g = Graph.from_edges(d.select("a", "b"))
+    sizes = edges_with_degrees(g).join(edge_support_of(g), ["a", "b"]).join(d, ["a", "b"])
+    outside = F.col("da") + F.col("db") - F.col("support")
+    one_dyad = sizes.agg(F.sum(F.when(F.col("flag") != MUTUAL, -outside)).alias("_012"),
+                         F.sum(F.when(F.col("flag") == MUTUAL, -outside)).alias("_102"),
+                         F.count(F.when(F.col("flag") != MUTUAL, 1)).alias("_n012"),
+                         F.count(F.when(F.col("flag") == MUTUAL, 1)).alias("_n102"))
+
+    closed_c = closed_centers.select(*[F.col(c).alias(f"c{c}") for c in ["021D", "021U", "021C", "111D", "111U", "201"]])
+    r = one_row(n, open_all, closed_c, closed, one_dyad)
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,0)")
+
+    counts = {
+        "012": z("_n012") * F.col("n") + z("_012"), "102": z("_n102") * F.col("n") + z("_102"),
+        **{c: z(c) - z(f"c{c}") for c in ["021D", "021U", "021C", "111D", "111U", "201"]},
+        **{c: z(c) for c in ["030T", "030C", "120D", "120U", "120C", "210", "300"]},
+    }
+    nn = F.col("n")
+    total = nn * (nn - 1) * (nn - 2) / 6
+    others = counts["012"]
+    for c in TRIAD_TYPES[2:]:
+        others = others + counts[c]
+    counts["003"] = total - others
+    rows = F.array(*[F.struct(F.lit(c).alias("triad_type"), counts[c].cast("decimal(38,0)").alias("triads"))
+                     for c in TRIAD_TYPES])
+    return r.select(F.inline(rows))

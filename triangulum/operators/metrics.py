@@ -120,7 +120,7 @@ def clustering_by_degree_bucket(g: Graph) -> DataFrame:
                  F.sum("triangles").cast("bigint").alias("total_triangles")))
 
 
-def _with_simple_degrees(g: Graph) -> DataFrame:
+def edges_with_degrees(g: Graph) -> DataFrame:
     """Edges ``(a, b)`` with ``da``, ``db`` = simple degrees of the endpoints."""
     table = g.profile.select("vertex", "simple_degree")
     x = join_on_vertex(g.edges, "a", table.withColumnRenamed("simple_degree", "da"), g.hot)
@@ -130,7 +130,7 @@ def _with_simple_degrees(g: Graph) -> DataFrame:
 def degree_assortativity(g: Graph) -> DataFrame:
     """One row: ``edges`` and the Pearson correlation of endpoint degrees over both
     directions of every edge; null when either side has zero variance."""
-    x = _with_simple_degrees(g)
+    x = edges_with_degrees(g)
     both = x.select(F.inline(F.array(F.struct(F.col("da").alias("x"), F.col("db").alias("y")),
                                      F.struct(F.col("db").alias("x"), F.col("da").alias("y")))))
     r = F.corr(F.col("x").cast("double"), F.col("y").cast("double"))
@@ -140,7 +140,7 @@ def degree_assortativity(g: Graph) -> DataFrame:
 
 def average_neighbor_degree(g: Graph) -> DataFrame:
     """``(vertex, degree, avg_neighbor_degree)`` for vertices with at least one neighbor."""
-    x = _with_simple_degrees(g)
+    x = edges_with_degrees(g)
     both = x.select(F.inline(F.array(
         F.struct(F.col("a").alias("vertex"), F.col("da").alias("degree"), F.col("db").alias("nd")),
         F.struct(F.col("b").alias("vertex"), F.col("db").alias("degree"), F.col("da").alias("nd")))))
@@ -150,7 +150,7 @@ def average_neighbor_degree(g: Graph) -> DataFrame:
 
 def edge_jaccard(g: Graph) -> DataFrame:
     """``(a, b, common, union, jaccard)`` per edge: overlap of the endpoints' neighborhoods."""
-    x = _with_simple_degrees(g).join(edge_support_of(g), ["a", "b"])
+    x = edges_with_degrees(g).join(edge_support_of(g), ["a", "b"])
     union = F.col("da") + F.col("db") - F.col("support")
     return x.select("a", "b", F.col("support").alias("common"), union.alias("union"),
                     (F.col("support") / union).alias("jaccard"))

@@ -162,3 +162,8 @@ def spam_account_classifier(spark: SparkSession, root: str) -> DataFrame:
     scores.write.parquet(out)
     spark.createDataFrame([(float(auc),)], "held_out_auc double").write.parquet(new_work_path(spark, "spam-auc"))
     return spark.read.parquet(out)
+
+
+def triad_census(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the 16 directed triad types over all triples of ids in the follow table."""
+    return Di.triad_census(tables.follow_edges(spark, root))
