@@ -10,16 +10,12 @@ unlabeled accounts are scored by a model trained on every label.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triangulum.operators.directed import follower_following_counts
 from triangulum.operators.metrics import local_clustering
+from triangulum.operators.models import out_of_fold_scores
 from triangulum.operators.triangles import Graph
 
 FEATURES = ["followers", "following", "mutual", "reciprocity", "follow_ratio", "triangles",
@@ -54,31 +50,7 @@ def account_features(accounts: DataFrame, follows: DataFrame) -> DataFrame:
                     (F.log1p("following") - F.log1p("followers")).alias("follow_ratio"))
 
 
-def _model(seed: int) -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4, seed=seed)])
-
-
-def _score(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).select("account_id", "label",
-                                      vector_to_array("probability")[1].alias("spam_score"))
-
-
 def score_accounts(features: DataFrame, folds: int = 5, seed: int = 17) -> tuple[DataFrame, float]:
     """``(scores, held_out_auc)``: ``(account_id, spam_score)`` for every account."""
-    fold = F.pmod(F.xxhash64("account_id", F.lit(seed)), F.lit(folds))
-    data = features.withColumn("fold", fold)
-    labeled = data.where(F.col("label").isNotNull()).cache()
-    held_out = None
-    for k in range(folds):
-        model = _model(seed).fit(labeled.where(F.col("fold") != k))
-        part = _score(model, labeled.where(F.col("fold") == k))
-        held_out = part if held_out is None else held_out.unionByName(part)
-    full = _model(seed).fit(labeled)
-    unlabeled = _score(full, data.where(F.col("label").isNull()))
-    scores = held_out.unionByName(unlabeled)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="spam_score", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(held_out)
-    labeled.unpersist()
-    return scores.select("account_id", "spam_score"), auc
+    scores, auc = out_of_fold_scores(features, FEATURES, ["account_id"], folds, seed)
+    return scores.select("account_id", F.col("score").alias("spam_score")), auc

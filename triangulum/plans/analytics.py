@@ -11,7 +11,9 @@ from triangulum.operators import approx as A
 from triangulum.operators import components as C
 from triangulum.operators import cores as K
 from triangulum.operators import directed as Di
+from triangulum.operators import follow_back as Fb
 from triangulum.operators import metrics as M
+from triangulum.operators import models as Mo
 from triangulum.operators import spam as Sp
 from triangulum.operators import subgraphs as S
 from triangulum.operators.triangles import Graph, triangles_per_vertex_of
@@ -167,3 +169,16 @@ def spam_account_classifier(spark: SparkSession, root: str) -> DataFrame:
 def triad_census(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the 16 directed triad types over all triples of ids in the follow table."""
     return Di.triad_census(tables.follow_edges(spark, root))
+
+
+def follow_back_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Scores each new one-way follow in the feed for being followed back; writes the
+    scored examples and the held-out AUC to tables. Returns
+    ``(src, dst, event_at, label, score)``."""
+    follows = tables.follow_edges(spark, root, "src", "dst", "followed_at")
+    data = materialize(Fb.follow_back_features(follows, tables.follow_changes(spark, root)), "follow-back-features")
+    scored, auc = Mo.out_of_fold_scores(data, Fb.FEATURES, ["src", "dst", "event_at"])
+    out = new_work_path(spark, "follow-back-scores")
+    scored.write.parquet(out)
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.parquet(new_work_path(spark, "follow-back-auc"))
+    return spark.read.parquet(out)
