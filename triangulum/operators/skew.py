@@ -36,11 +36,15 @@ def join_on_vertex(df: DataFrame, key: str, table: DataFrame, hot: DataFrame,
     rows of ``table`` are broadcast. ``how`` is ``"inner"`` or ``"left"``.
     """
     attrs = [c for c in table.columns if c != "vertex"]
+    # Rows are marked hot from the hot list itself, so a hot vertex missing from ``table``
+    # (for example a celebrity with no out-neighbors) is still kept off the shuffle.
+    flags = F.broadcast(hot.select(F.col("vertex").alias("_fk"), F.lit(True).alias("_hot")))
     hot_rows = table.join(F.broadcast(hot), "vertex", "left_semi")
     hot_b = F.broadcast(hot_rows.select(
-        F.col("vertex").alias("_hk"), F.lit(True).alias("_hot"),
+        F.col("vertex").alias("_hk"), F.lit(True).alias("_hit"),
         *[F.col(c).alias(f"_h_{c}") for c in attrs]))
-    x = df.join(hot_b, F.col(key) == F.col("_hk"), "left")
+    x = (df.join(flags, F.col(key) == F.col("_fk"), "left")
+         .join(hot_b, F.col(key) == F.col("_hk"), "left"))
     is_hot = F.col("_hot").isNotNull()
     scalars = [c for c, t in df.dtypes if not t.startswith(("array", "map", "struct"))]
     spread = F.xxhash64(*[F.col(c) for c in scalars])
@@ -52,7 +56,7 @@ def join_on_vertex(df: DataFrame, key: str, table: DataFrame, hot: DataFrame,
                         *[F.col(c).alias(f"_c_{c}") for c in attrs])
     y = x.join(cold, (F.col("_jk") == F.col("_ck")) & ~F.col("_jh"), "left")
     if how == "inner":
-        y = y.where(F.col("_hot").isNotNull() | F.col("_cold").isNotNull())
+        y = y.where(F.col("_hit").isNotNull() | F.col("_cold").isNotNull())
     elif how != "left":
         raise ValueError(f"unsupported join type {how!r}")
     return y.select(*df.columns, *[F.coalesce(f"_h_{c}", f"_c_{c}").alias(c) for c in attrs])

@@ -183,12 +183,25 @@ def orient_by_degree(edge_degrees: DataFrame) -> DataFrame:
 def count_triangles_by_degree(edge_degrees: DataFrame) -> DataFrame:
     """Exact count from edge-degree rows, each triangle found once at its lowest
     ``(degree, id)`` vertex. Degrees are trusted; an edge present only in its
-    high-to-low direction is lost, as the input contract says."""
+    high-to-low direction is lost, as the input contract says.
+
+    The rows are scanned once: the out-lists keep each neighbor's degree alongside, which
+    gives the hub weights for the target join without a second pass over the input.
+    """
     kept = orient_by_degree(edge_degrees).where(F.col("src") != F.col("dst"))
-    kept = kept.select("src", "dst", "src_degree", "dst_degree").distinct()
-    out_lists = kept.groupBy(F.col("src").alias("vertex")).agg(F.collect_list("dst").alias("out"))
-    weights = kept.select(F.col("dst").alias("vertex"), F.col("dst_degree").alias("degree")).distinct()
-    return count_from_candidates(intersect_out_lists(out_lists, hot_vertices(weights)))
+    kept = kept.select("src", "dst", "dst_degree").distinct()
+    grouped = (kept.groupBy(F.col("src").alias("vertex"))
+               .agg(F.collect_list(F.struct("dst", "dst_degree")).alias("e"))
+               .select("vertex", F.col("e.dst").alias("out"), F.col("e.dst_degree").alias("out_degree")))
+    per_edge = grouped.select(F.col("vertex").alias("src"), F.posexplode("out").alias("pos", "dst"),
+                              F.col("out").alias("src_out"), "out_degree")
+    per_edge = per_edge.select("src", "dst", "src_out",
+                               F.element_at("out_degree", F.col("pos") + 1).alias("dst_degree"))
+    weights = per_edge.select(F.col("dst").alias("vertex"), F.col("dst_degree").alias("degree")).distinct()
+    table = grouped.select("vertex", F.col("out").alias("dst_out"))
+    joined = join_on_vertex(per_edge.select("src", "dst", "src_out"), "dst", table, hot_vertices(weights))
+    return count_from_candidates(
+        joined.select(F.array_intersect("src_out", "dst_out").alias("common")))
 
 
 def wedges_of(out_lists: DataFrame) -> DataFrame:

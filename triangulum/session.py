@@ -42,7 +42,6 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         # A single-machine session may use a fresh local folder of its own.
         path = tempfile.mkdtemp(prefix="triangulum-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

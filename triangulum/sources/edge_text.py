@@ -26,6 +26,16 @@ def _strict_id(tok: Column, line: Column) -> Column:
     )
 
 
+def _barrier(*cols: Column) -> Column:
+    """Emit ``cols`` through a one-row generator.
+
+    Later filters on the parsed columns would otherwise be pushed below the parse with the
+    whole parsing expression inlined once per reference, re-running the tokenizer several
+    times per line; a filter cannot be pushed below a generator that produces its columns.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def parse_edge_lines(lines: DataFrame, line: str = "line", *, exact: bool = False,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Edges ``(src, dst)`` from a column of raw lines.
@@ -37,15 +47,11 @@ def parse_edge_lines(lines: DataFrame, line: str = "line", *, exact: bool = Fals
     ``keep`` names input columns to carry along, such as a line id.
     """
     n = F.size("_t")
-    return (
-        lines.select(*keep, tokens(line).alias("_t"), F.col(line).alias("_line"))
-        .where((n == 2) if exact else (n >= 2))
-        .select(
-            *keep,
-            _strict_id(F.get("_t", 0), F.col("_line")).alias("src"),
-            _strict_id(F.get("_t", 1), F.col("_line")).alias("dst"),
-        )
-    )
+    t = lines.select(_barrier(*[F.col(k) for k in keep], tokens(line).alias("_t"), F.col(line).alias("_line")))
+    parsed = (t.where((n == 2) if exact else (n >= 2))
+              .select(*keep, _strict_id(F.get("_t", 0), F.col("_line")).alias("src"),
+                      _strict_id(F.get("_t", 1), F.col("_line")).alias("dst")))
+    return parsed.select(_barrier(*[F.col(c) for c in parsed.columns]))
 
 
 def parse_degree_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -54,13 +60,11 @@ def parse_degree_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Lines with under four tokens are skipped; the first four tokens of every other line are
     read as 64-bit integers and degrees are trusted as written. A bad token fails the job.
     """
-    t = tokens(line)
-    return (
-        lines.select(t.alias("_t"), F.col(line).alias("_line"))
-        .where(F.size("_t") >= 4)
-        .select(*[_strict_id(F.get("_t", i), F.col("_line")).alias(name)
-                  for i, name in enumerate(DEGREE_COLUMNS)])
-    )
+    t = lines.select(_barrier(tokens(line).alias("_t"), F.col(line).alias("_line")))
+    parsed = (t.where(F.size("_t") >= 4)
+              .select(*[_strict_id(F.get("_t", i), F.col("_line")).alias(name)
+                        for i, name in enumerate(DEGREE_COLUMNS)]))
+    return parsed.select(_barrier(*[F.col(c) for c in DEGREE_COLUMNS]))
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
