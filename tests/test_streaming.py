@@ -60,7 +60,7 @@ def test_dedupe_stream_counts_each_delivery_once(spark):
     write_feed(spark, feed, landing, 3)
     St.dedupe_change_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), table, ck)
     St.dedupe_change_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), table, ck)
-    got = sorted(map(tuple, spark.read.parquet(table).select("change_id", "op", "ingested_at", "deliveries").collect()))
+    got = sorted(map(tuple, St.deduped_events(spark, table).select("change_id", "op", "ingested_at", "deliveries").collect()))
     want = sorted(map(tuple, Ch.dedupe_changes(changes).select("change_id", "op", "ingested_at", "deliveries").collect()))
     assert got == want
 

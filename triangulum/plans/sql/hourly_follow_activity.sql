@@ -1,4 +1,5 @@
-WITH d AS (SELECT change_id, any_value(lower(trim(op))) AS op, any_value(event_at) AS event_at, min(ingested_at) AS ingested_at
+WITH d AS (SELECT change_id, arg_min(lower(trim(op)), (ingested_at, lower(trim(op)))) FILTER (WHERE op IS NOT NULL) AS op,
+             arg_min(event_at, (ingested_at, event_at)) AS event_at, min(ingested_at) AS ingested_at
            FROM follow_changes GROUP BY change_id),
 w AS (SELECT date_trunc('hour', event_at) AS window_start, op, ingested_at < date_trunc('hour', event_at) + INTERVAL 2 HOUR AS on_time
       FROM d WHERE op IN ('follow', 'unfollow'))
