@@ -183,7 +183,7 @@ def orient_by_degree(edge_degrees: DataFrame) -> DataFrame:
 def count_triangles_by_degree(edge_degrees: DataFrame) -> DataFrame:
     """Exact count from edge-degree rows, each triangle found once at its lowest
     ``(degree, id)`` vertex. Degrees are trusted; an edge present only in its
-    high-to-low direction is lost, as the input contract says.
+    high-to-low direction is lost: the input must hold both directions of every edge.
 
     The rows are scanned once: the out-lists keep each neighbor's degree alongside, which
     gives the hub weights for the target join without a second pass over the input.
