@@ -1,6 +1,7 @@
 WITH RECURSIVE snap AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
-v AS (SELECT DISTINCT ON (change_id) change_id, src, dst, lower(trim(op)) AS op, event_at FROM follow_changes
-      WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst AND lower(trim(op)) IN ('follow', 'unfollow')),
+v AS (SELECT change_id, src, dst, lower(trim(op)) AS op, event_at FROM follow_changes
+      WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst AND lower(trim(op)) IN ('follow', 'unfollow')
+      QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ingested_at, event_at, src, dst, lower(trim(op))) = 1),
 days AS (SELECT unnest(range(CAST(min(event_at) AS DATE), CAST(max(event_at) AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day FROM follow_changes),
 last AS (SELECT d.day, v.src, v.dst, arg_max(v.op, (v.event_at, v.change_id)) AS op FROM days d JOIN v ON v.event_at < d.day + INTERVAL 1 DAY GROUP BY d.day, v.src, v.dst),
 pres AS (SELECT d.day, s.src, s.dst FROM days d CROSS JOIN snap s
