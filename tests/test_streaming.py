@@ -3,7 +3,6 @@
 import datetime
 import random
 
-from pyspark.sql import functions as F
 
 from triangulum.operators import changes as Ch
 from triangulum.session import new_work_path
