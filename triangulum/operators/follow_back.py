@@ -19,6 +19,9 @@ from triangulum.operators.directed import follower_following_counts
 from triangulum.operators.edges import symmetric_pairs
 from triangulum.operators.triangles import Graph
 
+# Expanded endpoints up to this many are joined by broadcast; more go through a shuffle.
+BROADCAST_ENDPOINTS = 1_000_000
+
 FEATURES = ["u_followers", "u_following", "u_mutual", "v_followers", "v_following", "v_mutual",
             "v_back_rate", "u_back_rate", "common", "min_degree", "max_degree"]
 
@@ -54,6 +57,12 @@ def common_neighbors(pairs: DataFrame, g: Graph) -> DataFrame:
     p = p.select("src", "dst", F.when(src_small, F.col("src")).otherwise(F.col("dst")).alias("x"),
                  F.when(src_small, F.col("dst")).otherwise(F.col("src")).alias("y"))
     nb = symmetric_pairs(g.edges).select(F.col("src").alias("x"), F.col("dst").alias("w"))
+    # Keep only the neighbor rows of expanded endpoints before any shuffle: a celebrity is
+    # never the smaller endpoint of a pair with an ordinary account, so its rows drop out
+    # map-side. The endpoint set is broadcast only after its size is checked.
+    xs = p.select("x").distinct()
+    if xs.count() <= BROADCAST_ENDPOINTS:
+        nb = nb.join(F.broadcast(xs), "x", "left_semi")
     expanded = p.join(nb, "x").where(F.col("w") != F.col("y"))
     closes = g.edges.select("a", "b", F.lit(1).alias("hit"))
     hits = expanded.join(closes, (F.least("y", "w") == F.col("a")) & (F.greatest("y", "w") == F.col("b")))
