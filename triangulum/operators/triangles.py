@@ -123,19 +123,35 @@ def count_from_candidates(candidates: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def attributed_triangles(g: Graph, attrs: DataFrame, swap=None) -> DataFrame:
+def edge_orientation(g: Graph) -> DataFrame:
+    """``(a, b, a_low)`` per edge: whether ``a`` is the lower-ranked endpoint. Iterative
+    callers compute it once and pass it to :func:`attributed_triangles` every round."""
+    x = attach_degree(g.edges, "a", g.degrees, "a_degree", g.hot)
+    x = attach_degree(x, "b", g.degrees, "b_degree", g.hot)
+    a_low = (F.col("a_degree") < F.col("b_degree")) | (
+        (F.col("a_degree") == F.col("b_degree")) & (F.col("a") < F.col("b")))
+    return x.select("a", "b", a_low.alias("a_low"))
+
+
+def attributed_triangles(g: Graph, attrs: DataFrame, swap=None,
+                         orientation: DataFrame | None = None) -> DataFrame:
     """Every triangle of ``g`` once with a value carried by each of its three edges.
 
     ``attrs`` holds ``(a, b, x)`` for every edge of ``g`` (``a < b``). Returns
     ``(u, v, w, x_uv, x_uw, x_vw)`` with ``u < v < w`` in degree rank. ``swap`` maps an edge's
     value when the orientation reverses ``(a, b)`` (for example, direction flags). The
     out-neighbor lists become maps from neighbor to value, so the values come with the
-    intersection and no triangle is joined back to the edge table.
+    intersection and no triangle is joined back to the edge table. ``orientation`` (from
+    :func:`edge_orientation`) replaces the two degree joins by one join on the pair.
     """
-    x = attach_degree(attrs, "a", g.degrees, "a_degree", g.hot)
-    x = attach_degree(x, "b", g.degrees, "b_degree", g.hot)
-    a_low = (F.col("a_degree") < F.col("b_degree")) | (
-        (F.col("a_degree") == F.col("b_degree")) & (F.col("a") < F.col("b")))
+    if orientation is None:
+        x = attach_degree(attrs, "a", g.degrees, "a_degree", g.hot)
+        x = attach_degree(x, "b", g.degrees, "b_degree", g.hot)
+        a_low = (F.col("a_degree") < F.col("b_degree")) | (
+            (F.col("a_degree") == F.col("b_degree")) & (F.col("a") < F.col("b")))
+    else:
+        x = attrs.join(orientation, ["a", "b"])
+        a_low = F.col("a_low")
     value = F.col("x") if swap is None else F.when(a_low, F.col("x")).otherwise(swap(F.col("x")))
     oriented = x.select(F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("src"),
                         F.when(a_low, F.col("b")).otherwise(F.col("a")).alias("dst"), value.alias("x"))
