@@ -74,3 +74,20 @@ def test_edge_line_ingest_never_repeats_a_line(spark):
     ingest.ingest_edge_lines(spark, f"{landing}/*", table, ck, "*.parquet", 1)
     got = sorted(map(tuple, spark.read.parquet(table).orderBy("line_id").collect()))
     assert got == [(1, 1, 2), (3, 4, 5), (4, 6, 7)]
+
+
+def test_hourly_activity_stream_matches_the_batch_rule(spark):
+    _, feed = made_up_feed(4)
+    changes = spark.createDataFrame(feed, "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp")
+    landing, events, hours, late, ck = (new_work_path(spark, n) for n in ("landing", "events", "hours", "late", "ck"))
+    write_feed(spark, feed[: len(feed) // 2], landing, 2)
+    St.hourly_activity_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, hours, late, ck)
+    write_feed(spark, feed[len(feed) // 2:], landing, 2, first=2)
+    St.hourly_activity_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, hours, late, ck)
+    got = sorted(map(tuple, St.activity_hours(spark, hours).collect()))
+    want = sorted(map(tuple, Ch.hourly_activity(changes).collect()))
+    assert got == want
+    assert St.late_events(spark, late).count() == sum(r[3] for r in want)
+    closed = St.closed_hours(spark, hours, events).collect()
+    latest = max(r[5] for r in feed)
+    assert all(r["window_start"] + datetime.timedelta(hours=2) <= latest for r in closed)
