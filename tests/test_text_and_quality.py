@@ -61,3 +61,23 @@ def test_restartable_count_keeps_one_result(spark):
     assert jobs.restartable_count(spark, follows, out).collect()[0][0] == 1
     committed = [d for d in spark.sparkContext._jvm.java.io.File(out).list() if d.startswith("attempt-")]
     assert len(committed) == 2
+
+
+def test_text_file_pipeline_writes_the_sample_count(spark):
+    from test_triangles import SAMPLE
+    from triangulum.operators.degrees import edge_degrees
+    from triangulum.operators.triangles import count_triangles_by_degree
+    src = new_work_path(spark, "sample-edges")
+    lines = [f"{u} {v}" for u, v in SAMPLE] + [""]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(src)
+    edges = edge_text.read_edge_list(spark, src)
+    assert edges.count() == 30 and edge_text.read_edge_pairs(spark, src).count() == 30
+    degrees_out = new_work_path(spark, "sample-degrees")
+    edge_text.write_edge_degrees(edge_degrees(edges), degrees_out)
+    counted = count_triangles_by_degree(edge_text.read_edge_degrees(spark, degrees_out))
+    out = new_work_path(spark, "sample-count")
+    edge_text.write_triangle_count(counted, out)
+    assert [r.value for r in spark.read.text(out).collect()] == ["Result\t7"]
+    bare = new_work_path(spark, "sample-bare")
+    edge_text.write_triangle_count(counted, bare, label=None)
+    assert [r.value for r in spark.read.text(bare).collect()] == ["7"]
