@@ -1,12 +1,15 @@
-"""Connected components by iterated minimum-label propagation.
-
-Each round sends every vertex's label across each edge in both directions and keeps the
-smallest label seen; labels are attached to edges with :func:`join_on_vertex`, and the
-minimum per vertex is aggregated with partial aggregation, so neither step gathers a
-celebrity's neighborhood in one task. Rounds stop when no label changes, after at most the
-graph's diameter in rounds. Labels are written to the shared work folder each round and read
-back, which cuts lineage and plan growth and lets a lost executor's work be recovered from
-the last round.
+"""Connected components by alternating star contractions.
+
+Every edge is kept as (larger id, smaller id). A *large star* step links each neighbor of a
+vertex that is larger than it to the smallest vertex of its neighborhood; a *small star* step
+does the same for the vertex and its smaller neighbors. Both keep components and shorten paths,
+so a path of n vertices takes a number of rounds that grows with log n, not with n. At the end
+every vertex points at the smallest id of its component.
+
+Rounds are written to the shared work folder and read back, which keeps plans short and lets a
+lost executor's work start from the last round; a round's files are deleted once the next is
+written. The smallest neighbor of a vertex is a partial aggregate, and the joins that bring it
+back read written tables on both sides, so adaptive execution can split a celebrity's rows.
 """
 
 from __future__ import annotations
@@ -16,32 +19,46 @@ from pyspark.sql import functions as F
 
 from triangulum.operators.skew import join_on_vertex
 from triangulum.operators.triangles import Graph, triangles_per_vertex_of
-from triangulum.session import materialize
-
-MAX_ROUNDS = 200
-
-
-def connected_components(g: Graph, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(vertex, component)``: component = smallest vertex id in the vertex's component."""
-    edges = materialize(g.edges, "edges")
-    labels = materialize(g.vertices().select("vertex", F.col("vertex").alias("label")), "labels")
-    hot = materialize(g.hot, "hot-vertices")
-    for _ in range(max_rounds):
-        table = labels.select("vertex", F.col("label").alias("la"))
-        x = join_on_vertex(edges, "a", table, hot)
-        x = join_on_vertex(x, "b", table.withColumnRenamed("la", "lb"), hot)
-        sent = x.select(F.inline(F.array(F.struct(F.col("a").alias("vertex"), F.col("lb").alias("label")),
-                                         F.struct(F.col("b").alias("vertex"), F.col("la").alias("label")))))
-        best = sent.groupBy("vertex").agg(F.min("label").alias("best"))
-        new = (labels.join(best, "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("best", "label")).alias("label"),
-                       (F.col("best") < F.col("label")).alias("changed")))
-        new = materialize(new, "labels")
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("vertex", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+from triangulum.session import Rounds
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for the endpoints of ``edges(a, b)``; component = smallest id.
+
+    Repeated edges, either direction and self-loops are allowed. A row with a null endpoint
+    is no edge and adds no vertex.
+    """
+    rounds = Rounds(edges.sparkSession, "components")
+    pairs = rounds.keep(edges.where("a is not null and b is not null")
+                        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    loops = pairs.where("hi = lo").select(F.col("hi").alias("vertex"))
+    links, before = pairs.where("hi > lo"), None
+    while True:
+        both = F.inline(F.array(F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
+                                F.struct(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+        least = rounds.keep(links.select(both).groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
+        large = (links.select(F.col("lo").alias("u"), F.col("hi").alias("v")).join(least, "u")
+                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+        large = rounds.keep(large)
+        least = rounds.keep(large.groupBy("hi").agg(F.min("lo").alias("m")))
+        small = large.join(least, "hi").select(F.inline(F.array(
+            F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))))
+        links = rounds.keep(small.where("hi > lo").distinct())
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        rounds.drop_except(pairs, links)
+        if state == before:
+            break
+        before = state
+    # What no vertex points away from is the smallest of its component.
+    roots = links.select(F.col("lo").alias("vertex")).union(loops).distinct()
+    roots = roots.join(links, F.col("vertex") == F.col("hi"), "left_anti")
+    return links.select(F.col("hi").alias("vertex"), F.col("lo").alias("component")).union(
+        roots.select("vertex", F.col("vertex").alias("component")))
+
+
+def connected_components(g: Graph) -> DataFrame:
+    """``(vertex, component)`` for every vertex of ``g``, those without edges included."""
+    return component_labels(g.pairs)
 
 
 def component_triangles(g: Graph, components: DataFrame) -> DataFrame:

@@ -62,3 +62,27 @@ def materialize(df, name: str):
     path = new_work_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Rounds:
+    """Written tables of an iterative job; earlier ones are deleted once they are used up."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._paths = spark, name, {}
+
+    def keep(self, df):
+        """Write ``df`` under a fresh path and read it back, as :func:`materialize` does."""
+        path = new_work_path(self._spark, self._name)
+        df.write.parquet(path)
+        table = self._spark.read.parquet(path)
+        self._paths[path] = table
+        return table
+
+    def drop_except(self, *tables) -> None:
+        """Delete the tables that this object wrote, but for ``tables``."""
+        jvm, conf = self._spark.sparkContext._jvm, self._spark.sparkContext._jsc.hadoopConfiguration()
+        for path, table in list(self._paths.items()):
+            if not any(table is t for t in tables):
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(conf).delete(folder, True)
+                del self._paths[path]
