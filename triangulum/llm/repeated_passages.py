@@ -66,7 +66,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     anchor = (least[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     stretch = mix((sums[last + WINDOW] - sums[first]) * inverse[first])
     shape = ((anchor - first) << 8 | (last - first)).astype(np.uint64)
-    return hashes[anchor], mix(stretch + shape), first, last - first + 1
+    # With the anchor's 64 bits, 40 more tell stretches apart and keep the rows small.
+    return hashes[anchor], mix(stretch + shape) >> np.uint64(24), first, last - first + 1
 
 
 def merged(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +163,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 digit = mix((sums[at + WINDOW] - sums[at]) * powers(len(sums))[1][at])
                 for low in range(0, len(digit), CHUNK):
                     x = slice(low, low + CHUNK)
-                    yield settle(digit[x], digit[x], keys[i:j][row[x]], start[x], np.ones(len(digit[x]), np.int64))
+                    yield settle(digit[x], np.zeros_like(digit[x]), keys[i:j][row[x]], start[x], np.ones(len(digit[x]), np.int64))
 
     coarse = materialize(split_by_digit(docs.mapInArrow(runs, ROW)).select("doc", "start", "n", "again"), "passage-runs")
     mixed = coarse.where("not again").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
