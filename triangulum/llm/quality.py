@@ -92,7 +92,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     """The fitted model: one folded weight per n-gram place, ratios, then bias, slope and intercept.
 
     ``labels`` has ``key`` and ``label`` (1 good, 0 bad; other values are ignored); at most
-    ``max_sample`` of its rows are used. Without any labeled text the model gives 0.5 throughout.
+    ``max_sample`` of its rows are used. Without ten labeled texts of both kinds the model gives 0.5 throughout.
     """
     rows = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("good"))
     sample = F.broadcast(rows.orderBy(F.xxhash64("key"), "key", "good").limit(max_sample))
@@ -104,20 +104,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
             marks += batch.column(1).to_pylist()
         good = np.array(marks, bool)
         if len(texts) < 10 or good.all() or not good.any():
-            model = np.zeros(2 * (1 << BITS) + 3)
-        else:
-            seen = np.arange(len(texts)) % 5 > 0
-            chosen = [t for t, s in zip(texts, seen) if s]
-            ratios = log_count_ratios(chosen, good[seen])
-            weights = descend(chosen, good[seen], ratios)
-            unseen = margins(weights, ratios, (t for t, s in zip(texts, seen) if not s))
-            model = np.concatenate([weights[:-1], ratios, [weights[-1]], logistic(unseen, good[~seen])])
+            return
+        seen = np.arange(len(texts)) % 5 > 0
+        chosen = [t for t, s in zip(texts, seen) if s]
+        ratios = log_count_ratios(chosen, good[seen])
+        weights = descend(chosen, good[seen], ratios)
+        unseen = margins(weights, ratios, (t for t, s in zip(texts, seen) if not s))
+        model = np.concatenate([weights[:-1], ratios, [weights[-1]], logistic(unseen, good[~seen])])
         yield pa.RecordBatch.from_arrays([pa.array([model.astype("<f8").tobytes()], pa.binary())], ["model"])
 
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
     # The order of the texts decides the order of the descent, so it is fixed.
     ordered = chosen.repartition(1).sortWithinPartitions(F.xxhash64("key"), "key", "good").select("text", "good")
-    return np.frombuffer(ordered.mapInArrow(fit, "model binary").first()["model"], "<f8")
+    found = ordered.mapInArrow(fit, "model binary").first()
+    return np.frombuffer(found["model"], "<f8") if found else np.zeros(2 * (1 << BITS) + 3)
 
 
 def score_quality(docs: DataFrame, model: np.ndarray, text: str = "text", score: str = "score") -> DataFrame:
