@@ -55,12 +55,12 @@ def test_degree_file_round_trip_and_count_line(spark):
 def test_restartable_count_keeps_one_result(spark):
     follows = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src bigint, dst bigint")
     out = new_work_path(spark, "restartable")
-    # A stopped earlier attempt: files left only under the committer's temporary folder.
-    spark.createDataFrame([("Result\t99",)], "value string").write.text(f"{out}/attempt-stopped/_temporary/0")
-    assert jobs.restartable_count(spark, follows, out).collect()[0][0] == 1
-    assert jobs.restartable_count(spark, follows, out).collect()[0][0] == 1
-    committed = [d for d in spark.sparkContext._jvm.java.io.File(out).list() if d.startswith("attempt-")]
-    assert len(committed) == 2
+    # A run that was stopped after its files were written but before they were published.
+    spark.createDataFrame([("Result\t99",)], "value string").write.text(f"{out}-attempts/stopped")
+    for _ in range(2):
+        assert jobs.restartable_count(spark, follows, out).collect()[0][0] == 1
+        lines = spark.read.option("recursiveFileLookup", "true").text(out).collect()
+        assert [r.value for r in lines] == ["Result\t1"]
 
 
 def test_text_file_pipeline_writes_the_sample_count(spark):

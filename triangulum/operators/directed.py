@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triangulum.operators.edges import drop_null_endpoints
-from triangulum.operators.metrics import edges_with_degrees, one_row
+from triangulum.operators.metrics import edges_with_degrees, one_row, pairs_among
 from triangulum.operators.triangles import Graph, attributed_triangles, edge_support_of
 
 FORWARD, BACKWARD, MUTUAL = 1, 2, 3
@@ -169,8 +169,8 @@ def triad_census(follows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("rel") == "mut", 1)).alias("m"))
     o, i, m = F.col("o"), F.col("i"), F.col("m")
     open_all = per_vertex.agg(
-        F.sum(o * (o - 1) / 2).alias("021D"), F.sum(i * (i - 1) / 2).alias("021U"), F.sum(o * i).alias("021C"),
-        F.sum(m * i).alias("111D"), F.sum(m * o).alias("111U"), F.sum(m * (m - 1) / 2).alias("201"))
+        F.sum(pairs_among(o)).alias("021D"), F.sum(pairs_among(i)).alias("021U"), F.sum(o * i).alias("021C"),
+        F.sum(m * i).alias("111D"), F.sum(m * o).alias("111U"), F.sum(pairs_among(m)).alias("201"))
 
     t = directed_triangles(follows)
     fu, fv, fw = F.col("f_uv"), F.col("f_uw"), F.col("f_vw")

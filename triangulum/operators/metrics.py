@@ -25,8 +25,9 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return u.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def _choose2(c):
-    return (F.col(c) * (F.col(c) - 1) / 2).cast("bigint")
+def pairs_among(count):
+    """Pairs among ``count`` items, in whole numbers (a double is inexact from 2**53)."""
+    return F.shiftright(count.cast("bigint") * (count.cast("bigint") - 1), 1)
 
 
 def local_clustering(g: Graph) -> DataFrame:
@@ -41,7 +42,7 @@ def local_clustering(g: Graph) -> DataFrame:
 def global_clustering(g: Graph) -> DataFrame:
     """One row: ``triangles``, ``triples`` (paths of length two) and ``transitivity``."""
     tri = g.count()
-    triples = g.profile.agg(F.coalesce(F.sum(_choose2("simple_degree")), F.lit(0)).cast("bigint").alias("triples"))
+    triples = g.profile.agg(F.coalesce(F.sum(pairs_among(F.col("simple_degree"))), F.lit(0)).cast("bigint").alias("triples"))
     return one_row(tri, triples).select(
         "triangles", "triples",
         F.when(F.col("triples") > 0, 3.0 * F.col("triangles") / F.col("triples")).alias("transitivity"))
@@ -51,7 +52,7 @@ def average_clustering(g: Graph) -> DataFrame:
     """One row: ``vertices``, ``average`` (degree under 2 counts 0), ``average_defined``."""
     return local_clustering(g).agg(
         F.count(F.lit(1)).alias("vertices"),
-        (F.coalesce(F.sum("coefficient"), F.lit(0.0)) / F.count(F.lit(1))).alias("average"),
+        F.avg(F.coalesce("coefficient", F.lit(0.0))).alias("average"),
         F.avg("coefficient").alias("average_defined"))
 
 
@@ -66,7 +67,7 @@ def out_degree_by_rank(g: Graph) -> DataFrame:
 
 
 def _wedge_sum(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.coalesce(F.sum(_choose2("k")), F.lit(0)).cast("bigint").alias(name))
+    return df.agg(F.coalesce(F.sum(pairs_among(F.col("k"))), F.lit(0)).cast("bigint").alias(name))
 
 
 def connected_triples(g: Graph) -> DataFrame:
@@ -133,9 +134,11 @@ def degree_assortativity(g: Graph) -> DataFrame:
     x = edges_with_degrees(g)
     both = x.select(F.inline(F.array(F.struct(F.col("da").alias("x"), F.col("db").alias("y")),
                                      F.struct(F.col("db").alias("x"), F.col("da").alias("y")))))
-    r = F.corr(F.col("x").cast("double"), F.col("y").cast("double"))
+    # Both directions of every edge are in, so both sides have the same spread.
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    r = F.when(F.min("x") < F.max("x"), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
     return both.agg((F.count(F.lit(1)) / 2).cast("bigint").alias("edges"), r.alias("r")).select(
-        "edges", F.when(~F.isnan("r"), F.col("r")).alias("assortativity"))
+        "edges", F.col("r").alias("assortativity"))
 
 
 def average_neighbor_degree(g: Graph) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triangulum.functions.times import utc_date
 from triangulum.operators.metrics import one_row
 from triangulum.operators.skew import join_on_vertex
 from triangulum.operators.triangles import Graph, attributed_triangles, triangles_per_vertex_of
@@ -64,12 +65,12 @@ def triangles_by_year(follows: DataFrame) -> DataFrame:
     """
     kept = follows.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     first = (kept.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .agg(F.year(F.min("followed_at")).alias("x")))
+             .agg(F.year(utc_date(F.min("followed_at"))).alias("x")))
     g = Graph.from_edges(first.select("a", "b"))
     t = attributed_triangles(g, first).select(F.greatest("x_uv", "x_uw", "x_vw").alias("year"))
     new_tri = t.groupBy("year").agg(F.count(F.lit(1)).alias("n_tri"))
     new_edges = first.groupBy(F.col("x").alias("year")).agg(F.count(F.lit(1)).alias("n_edges"))
-    span = follows.agg(F.year(F.min("followed_at")).alias("lo"), F.year(F.max("followed_at")).alias("hi"))
+    span = follows.agg(F.year(utc_date(F.min("followed_at"))).alias("lo"), F.year(utc_date(F.max("followed_at"))).alias("hi"))
     years = span.select(F.explode(F.sequence("lo", "hi")).alias("year"))
     upto = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     per_year = years.join(new_edges, "year", "left").join(new_tri, "year", "left")

@@ -74,27 +74,16 @@ def write_count_forms(count: DataFrame, labeled_out: str, bare_out: str) -> None
 def restartable_count(spark: SparkSession, follows: DataFrame, out: str) -> DataFrame:
     """Degree-ordered count whose output survives being stopped and started again.
 
-    Each run writes into its own ``attempt-<id>`` folder inside ``out`` through Spark's
-    output committer, which publishes the files and then the ``_SUCCESS`` marker only when
-    the whole write finished. A run first looks for a committed attempt: if there is one,
-    it leaves the output as it is. Leftovers of a stopped attempt are never read: the result
-    is always taken from the first committed attempt only, so the output holds exactly one
-    result line however often the job was stopped.
+    Each run writes its result beside ``out``, in ``<out>-attempts``, and publishes it by one rename
+    once the whole write has finished. What a stopped run left stays outside ``out``, and a run that
+    finds a published result leaves it as it is, so ``out`` holds exactly one result line
+    however often the job was stopped.
     """
-    done = _committed_attempt(spark, out)
-    if done is None:
-        attempt = f"{out.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    if not storage.committed(spark, out):
+        attempt = f"{out.rstrip('/')}-attempts/{uuid.uuid4().hex}"
         write_triangle_count(Graph.from_follows(follows).count(), attempt)
-        done = _committed_attempt(spark, out)
-    return read_count(spark, done)
-
-
-def _committed_attempt(spark: SparkSession, out: str) -> str | None:
-    for name in storage.list_dirs(spark, out):
-        path = f"{out.rstrip('/')}/{name}"
-        if name.startswith("attempt-") and storage.committed(spark, path):
-            return path
-    return None
+        storage.move(spark, attempt, out)
+    return read_count(spark, out)
 
 
 def canonical_edge_lines(follows: DataFrame) -> DataFrame:
