@@ -164,13 +164,17 @@ def similar_sets(members: list[np.ndarray], percent: int) -> list[tuple[int, int
     sizes = np.array([len(m) for m in members])
     names, flat = np.unique(np.concatenate(members), return_inverse=True)
     offsets = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     marked = np.zeros(len(names), bool)
 
     def linked(i: int, others: np.ndarray) -> np.ndarray:
         own = flat[offsets[i]:offsets[i] + sizes[i]]
         marked[own] = True
         near = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
-        common = np.array([np.count_nonzero(marked[flat[offsets[j]:offsets[j] + sizes[j]]]) for j in near.tolist()], np.int64)
+        if len(near) > 50:  # one pass over all sets beats many small ones
+            common = np.bincount(owner[marked[flat]], minlength=len(sizes))[near]
+        else:
+            common = np.array([np.count_nonzero(marked[flat[offsets[j]:offsets[j] + sizes[j]]]) for j in near.tolist()], np.int64)
         marked[own] = False
         hit = near[100 * common >= percent * (sizes[near] + sizes[i] - common)]
         return np.isin(others, hit)
