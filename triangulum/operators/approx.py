@@ -2,22 +2,21 @@
 
 Distinct counts and quantiles use Spark's built-in sketches (HyperLogLog++ and the
 Greenwald-Khanna quantile summary), merged across tasks as partial aggregates. The triangle
-estimator samples edges: each edge of the simple graph is kept with probability ``p`` by a
-hash of the edge and a seed (so a task retry keeps the same sample), triangles of the sample
-are counted exactly, and the count is scaled by ``1/p^3``, which is unbiased over the whole
-graph. The work of the exact count falls roughly with ``p^2``.
+estimator looks at a random share ``p`` of the edges, chosen by a hash of the edge and a seed (so
+a task retry keeps the same sample). For each it counts the triangles that the exact method finds at
+this edge, from whole neighbor lists, and divides the sum by ``p``. Every triangle is found at one edge,
+so the estimate is unbiased, and the work of joining and intersecting lists falls with ``p``.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triangulum.operators.edges import simple_edges
 from triangulum.operators.metrics import one_row
-from triangulum.operators.triangles import Graph
+from triangulum.operators.triangles import Graph, count_from_candidates, intersect_out_lists
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 _HASH_RANGE = float(2 ** 63)
@@ -52,21 +51,20 @@ def top_followees(follows: DataFrame, share: float = 0.01) -> DataFrame:
     return per.where(F.col("followers") >= threshold).select(F.col("dst").alias("account_id"), "followers")
 
 
-def sample_edges(edges: DataFrame, p: float, seed: int) -> DataFrame:
-    """Edges ``(a, b)`` kept independently with probability ``p``, by a seeded hash."""
-    h = F.abs(F.xxhash64("a", "b", F.lit(seed)).cast("double")) / F.lit(_HASH_RANGE)
-    return edges.where(h < F.lit(p))
+def in_sample(p: float, seed: int) -> Column:
+    """Whether an edge ``(src, dst)`` is in a random share ``p`` of all edges, by a seeded hash."""
+    return F.abs(F.xxhash64("src", "dst", F.lit(seed)).cast("double")) / F.lit(_HASH_RANGE) <= F.lit(p)
 
 
-def approx_triangles(follows: DataFrame, p: float = 0.65, seed: int | None = None) -> DataFrame:
-    """One row ``triangles``: an unbiased estimate from an edge sample of rate ``p``."""
+def approx_triangles(follows: DataFrame, p: float = 0.2, seed: int | None = None) -> DataFrame:
+    """One row ``triangles``: an unbiased estimate from a random share ``p`` of the edges."""
     seed = random.randrange(2 ** 31) if seed is None else seed
-    sample = sample_edges(simple_edges(follows), p, seed)
-    est = Graph.from_edges(sample).count()
-    return est.select(F.round(F.col("triangles") / F.lit(p ** 3)).cast("bigint").alias("triangles"))
+    g = Graph.from_follows(follows)
+    found = count_from_candidates(intersect_out_lists(g.out_lists(), g.hot, in_sample(p, seed)))
+    return found.select(F.round(F.col("triangles") / F.lit(p)).cast("bigint").alias("triangles"))
 
 
-def approx_transitivity(follows: DataFrame, p: float = 0.85, seed: int | None = None) -> DataFrame:
+def approx_transitivity(follows: DataFrame, p: float = 0.4, seed: int | None = None) -> DataFrame:
     """One row ``transitivity``: ``3 T / triples`` with ``T`` estimated from an edge sample
     and the connected triples counted exactly from degrees."""
     g = Graph.from_follows(follows)

@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from triangulum.operators.changes import FOLLOW, snapshot_pairs, valid_changes
 from triangulum.operators.directed import follower_following_counts
 from triangulum.operators.edges import symmetric_pairs
+from triangulum.operators.skew import join_on_vertex
 from triangulum.operators.triangles import Graph
 
-# Expanded endpoints up to this many are joined by broadcast; more go through a shuffle.
-BROADCAST_ENDPOINTS = 1_000_000
-
 FEATURES = ["u_followers", "u_following", "u_mutual", "v_followers", "v_following", "v_mutual",
             "v_back_rate", "u_back_rate", "common", "min_degree", "max_degree"]
 
@@ -51,18 +49,16 @@ def common_neighbors(pairs: DataFrame, g: Graph) -> DataFrame:
     """``(src, dst, common)``: neighbors shared by each pair in ``g`` (direction ignored)."""
     deg = g.profile.select("vertex", F.col("simple_degree").alias("d"))
     p = (pairs.select("src", "dst").distinct()
-         .join(deg.withColumnRenamed("vertex", "src").withColumnRenamed("d", "ds"), "src", "left")
-         .join(deg.withColumnRenamed("vertex", "dst").withColumnRenamed("d", "dd"), "dst", "left"))
+         .transform(join_on_vertex, "src", deg.withColumnRenamed("d", "ds"), g.hot, "left")
+         .transform(join_on_vertex, "dst", deg.withColumnRenamed("d", "dd"), g.hot, "left"))
     src_small = F.coalesce("ds", F.lit(0)) <= F.coalesce("dd", F.lit(0))
     p = p.select("src", "dst", F.when(src_small, F.col("src")).otherwise(F.col("dst")).alias("x"),
                  F.when(src_small, F.col("dst")).otherwise(F.col("src")).alias("y"))
     nb = symmetric_pairs(g.edges).select(F.col("src").alias("x"), F.col("dst").alias("w"))
-    # Keep only the neighbor rows of expanded endpoints before any shuffle: a celebrity is
-    # never the smaller endpoint of a pair with an ordinary account, so its rows drop out
-    # map-side. The endpoint set is broadcast only after its size is checked.
-    xs = p.select("x").distinct()
-    if xs.count() <= BROADCAST_ENDPOINTS:
-        nb = nb.join(F.broadcast(xs), "x", "left_semi")
+    # A celebrity is never the smaller endpoint of a pair with an ordinary account. The hot
+    # vertices that are no such endpoint, a bounded set, drop out before any shuffle.
+    unused = g.hot.join(p.select(F.col("x").alias("vertex")).distinct(), "vertex", "left_anti")
+    nb = nb.join(F.broadcast(unused.withColumnRenamed("vertex", "x")), "x", "left_anti")
     expanded = p.join(nb, "x").where(F.col("w") != F.col("y"))
     closes = g.edges.select("a", "b", F.lit(1).alias("hit"))
     hits = expanded.join(closes, (F.least("y", "w") == F.col("a")) & (F.greatest("y", "w") == F.col("b")))
@@ -78,8 +74,8 @@ def follow_back_features(follows: DataFrame, changes: DataFrame) -> DataFrame:
     g = Graph.from_follows(follows)
     deg = g.profile.select("vertex", F.col("simple_degree").cast("double").alias("deg"))
 
-    def side(prefix: str, key: str) -> DataFrame:
-        c = counts.select(F.col("account_id").alias(key),
+    def side(prefix: str) -> DataFrame:
+        c = counts.select(F.col("account_id").alias("vertex"),
                           F.col("followers").cast("double").alias(f"{prefix}_followers"),
                           F.col("following").cast("double").alias(f"{prefix}_following"),
                           F.col("mutual").cast("double").alias(f"{prefix}_mutual"))
@@ -87,10 +83,12 @@ def follow_back_features(follows: DataFrame, changes: DataFrame) -> DataFrame:
                                                          F.col(f"{prefix}_mutual") / F.col(f"{prefix}_followers"))
                             .otherwise(0.0))
 
-    x = (ex.join(side("u", "src"), "src", "left").join(side("v", "dst"), "dst", "left")
-         .join(common_neighbors(ex, g), ["src", "dst"], "left")
-         .join(deg.withColumnRenamed("vertex", "src").withColumnRenamed("deg", "du"), "src", "left")
-         .join(deg.withColumnRenamed("vertex", "dst").withColumnRenamed("deg", "dv"), "dst", "left"))
+    # Most new follows go to a few celebrities, so joins on an account split the hot ones.
+    x = (ex.join(common_neighbors(ex, g), ["src", "dst"], "left")
+         .transform(join_on_vertex, "src", side("u"), g.hot, "left")
+         .transform(join_on_vertex, "dst", side("v"), g.hot, "left")
+         .transform(join_on_vertex, "src", deg.withColumnRenamed("deg", "du"), g.hot, "left")
+         .transform(join_on_vertex, "dst", deg.withColumnRenamed("deg", "dv"), g.hot, "left"))
     du, dv = F.coalesce("du", F.lit(0.0)), F.coalesce("dv", F.lit(0.0))
     x = x.withColumn("min_degree", F.least(du, dv)).withColumn("max_degree", F.greatest(du, dv))
     return x.na.fill(0.0, subset=FEATURES)

@@ -17,7 +17,7 @@ it is kept for listing wedges and as a cross-check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triangulum.operators.degrees import attach_degree
@@ -104,14 +104,17 @@ def orient_rows(x: DataFrame) -> DataFrame:
     )
 
 
-def intersect_out_lists(out_lists: DataFrame, hot: DataFrame) -> DataFrame:
+def intersect_out_lists(out_lists: DataFrame, hot: DataFrame, keep: Column | None = None) -> DataFrame:
     """``(src, dst, common)`` for every oriented edge from its source's out-list.
 
     Exploding the list gives each edge its source's list without a second join; the
     target's list is joined on ``dst``. Edges whose target has no out-neighbors give no row.
+    ``keep``, a condition on ``src`` and ``dst``, picks the edges to look at; lists stay whole.
     """
     per_edge = out_lists.select(F.col("vertex").alias("src"), F.explode("out").alias("dst"),
                                 F.col("out").alias("src_out"))
+    if keep is not None:
+        per_edge = per_edge.where(keep)
     table = out_lists.select("vertex", F.col("out").alias("dst_out"))
     joined = join_on_vertex(per_edge, "dst", table, hot)
     return joined.select("src", "dst", F.array_intersect("src_out", "dst_out").alias("common"))
@@ -223,14 +226,14 @@ def count_triangles_by_degree(edge_degrees: DataFrame) -> DataFrame:
 def wedges_of(out_lists: DataFrame) -> DataFrame:
     """Every unordered pair of distinct out-neighbors of each vertex: ``(apex, a, b)``, ``a < b``.
 
-    Pairs are generated from the vertex's list by array functions, so a vertex with ``k``
-    out-neighbors gives ``k(k-1)/2`` rows without a self-join.
+    Each end is taken from the vertex's sorted list with the part of the list behind it, then
+    that part is unpacked. So a vertex with ``k`` out-neighbors gives ``k(k-1)/2`` rows without a
+    self-join, and no row ever holds more than one list.
     """
-    lst = F.array_sort(F.array_distinct("out"))
-    pairs = F.flatten(F.transform(
-        lst, lambda x, i: F.transform(F.slice(lst, i + 2, F.size(lst)),
-                                      lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    return out_lists.select(F.col("vertex").alias("apex"), F.inline(pairs))
+    lists = out_lists.select(F.col("vertex").alias("apex"), F.array_sort(F.array_distinct("out")).alias("_l"))
+    first = lists.select("apex", "_l", F.posexplode("_l").alias("_i", "a"))
+    rest = F.slice("_l", F.col("_i") + 2, F.size("_l"))
+    return first.select("apex", "a", F.explode(rest).alias("b"))
 
 
 def wedges(follows: DataFrame) -> DataFrame:

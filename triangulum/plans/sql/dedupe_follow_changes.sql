@@ -1,7 +1,5 @@
-SELECT change_id,
-  arg_min(src, (ingested_at, src)) FILTER (WHERE src IS NOT NULL) AS src,
-  arg_min(dst, (ingested_at, dst)) FILTER (WHERE dst IS NOT NULL) AS dst,
-  arg_min(lower(trim(op)), (ingested_at, lower(trim(op)))) FILTER (WHERE op IS NOT NULL) AS op,
-  arg_min(event_at, (ingested_at, event_at)) AS event_at,
-  min(ingested_at) AS ingested_at, count(*)::BIGINT AS deliveries
-FROM follow_changes GROUP BY change_id
+SELECT change_id, src, dst, lower(trim(op)) AS op, event_at, ingested_at,
+  (count(*) OVER (PARTITION BY change_id))::BIGINT AS deliveries
+FROM follow_changes
+QUALIFY row_number() OVER (PARTITION BY change_id
+  ORDER BY ingested_at, event_at NULLS LAST, src NULLS LAST, dst NULLS LAST, lower(trim(op)) NULLS LAST) = 1

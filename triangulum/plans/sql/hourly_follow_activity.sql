@@ -1,6 +1,6 @@
-WITH d AS (SELECT change_id, arg_min(lower(trim(op)), (ingested_at, lower(trim(op)))) FILTER (WHERE op IS NOT NULL) AS op,
-             arg_min(event_at, (ingested_at, event_at)) AS event_at, min(ingested_at) AS ingested_at
-           FROM follow_changes GROUP BY change_id),
+WITH d AS (SELECT lower(trim(op)) AS op, event_at, ingested_at FROM follow_changes
+  QUALIFY row_number() OVER (PARTITION BY change_id
+    ORDER BY ingested_at, event_at NULLS LAST, src NULLS LAST, dst NULLS LAST, lower(trim(op)) NULLS LAST) = 1),
 w AS (SELECT date_trunc('hour', event_at) AS window_start, op, ingested_at < date_trunc('hour', event_at) + INTERVAL 2 HOUR AS on_time
       FROM d WHERE op IN ('follow', 'unfollow'))
 SELECT window_start, count(*) FILTER (WHERE on_time AND op = 'follow')::BIGINT AS follows,
