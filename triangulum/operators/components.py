@@ -31,29 +31,24 @@ def component_labels(edges: DataFrame) -> DataFrame:
     rounds = Rounds(edges.sparkSession, "components")
     pairs = rounds.keep(edges.where("a is not null and b is not null")
                         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
-    loops = pairs.where("hi = lo").select(F.col("hi").alias("vertex"))
-    links, before = pairs.where("hi > lo"), None
+    links = pairs.where("hi > lo")
     while True:
         both = F.inline(F.array(F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
                                 F.struct(F.col("lo").alias("u"), F.col("hi").alias("v"))))
-        least = rounds.keep(links.select(both).groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
-        large = (links.select(F.col("lo").alias("u"), F.col("hi").alias("v")).join(least, "u")
-                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
-        large = rounds.keep(large)
+        near = rounds.keep(links.select(both).groupBy("u").agg(F.min("v").alias("first"), F.count(F.lit(1)).alias("n")))
+        rounds.drop_except(pairs, links, near)
+        least = near.select("u", F.least("u", "first").alias("m"))
+        # Done when every vertex either is the smallest of its neighborhood or has one neighbor only.
+        if near.where("first < u and n > 1").isEmpty():
+            break
+        large = rounds.keep(links.select(F.col("lo").alias("u"), F.col("hi").alias("v")).join(least, "u")
+                            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
         least = rounds.keep(large.groupBy("hi").agg(F.min("lo").alias("m")))
         small = large.join(least, "hi").select(F.inline(F.array(
             F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))))
         links = rounds.keep(small.where("hi > lo").distinct())
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        rounds.drop_except(pairs, links)
-        if state == before:
-            break
-        before = state
-    # What no vertex points away from is the smallest of its component.
-    roots = links.select(F.col("lo").alias("vertex")).union(loops).distinct()
-    roots = roots.join(links, F.col("vertex") == F.col("hi"), "left_anti")
-    return links.select(F.col("hi").alias("vertex"), F.col("lo").alias("component")).union(
-        roots.select("vertex", F.col("vertex").alias("component")))
+    alone = pairs.where("hi = lo").select(F.col("hi").alias("u")).join(least, "u", "left_anti")
+    return least.union(alone.select("u", "u")).toDF("vertex", "component")
 
 
 def connected_components(g: Graph) -> DataFrame:
