@@ -115,6 +115,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_different_texts_around_a_shared_passage_stay(spark):
+    # Made-up letters: both hold the same 36 bytes at the end, and 40 bits of their hashes agree.
+    texts = ["eoolzivuhtlwulantitlxpvselxywgvaqygxckwypktrksedlqkgwnipvfbzuazzivcipaqafcshnetvxukmlkvzwfkqdggjofov",
+             "acdbkjhybvllqrchhwqqokbqrrfsrcmsxjidnzaahjrdjrobqgodajgfuuaawadxivcipaqafcshnetvxukmlkvzwfkqdggjofov"]
+    rows = drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.kept.decode() for r in rows] == texts
+
+
 def test_mix_meets_targets_within_the_repeat_bound(spark):
     small = table(spark, ["a b c"] * 10 + [None], first=10_000, source=None)
     docs = table(spark, ["w " * (1 + i % 7) for i in range(3000)], source="a").union(

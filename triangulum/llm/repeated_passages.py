@@ -34,10 +34,11 @@ WINDOW, ANCHOR = 100, 36
 PLACE_BITS = 21
 CHUNK = 1 << 20
 
-# Rows of the sort: digits, the document, the first of ``n`` neighboring windows. ``again``
-# marks windows that are known to repeat earlier ones.
-ROW = "digit bigint, next bigint, doc bigint, start bigint, n int, again boolean"
-NAMES = ["digit", "next", "doc", "start", "n", "again"]
+# Rows of the sort: digits, the document, and in ``place`` the first of ``n`` neighboring windows
+# (upper 32 bits), ``n`` (31 bits) and ``again``, which marks windows that are known to repeat earlier
+# ones. One number for the three keeps the rows small on disk.
+ROW = "next bigint, digit bigint, doc bigint, place bigint"
+NAMES = ["next", "digit", "doc", "place"]
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -66,8 +67,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     anchor = (least[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     stretch = mix((sums[last + WINDOW] - sums[first]) * inverse[first])
     shape = ((anchor - first) << 8 | (last - first)).astype(np.uint64)
-    # With the anchor's 64 bits, 40 more tell stretches apart and keep the rows small.
-    return hashes[anchor], mix(stretch + shape) >> np.uint64(24), first, last - first + 1
+    # Equal hashes count as equal text, and one anchor can have millions of stretches: all 64 bits are needed.
+    return hashes[anchor], mix(stretch + shape), first, last - first + 1
 
 
 def merged(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +83,8 @@ def merged(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarra
 
 def batch_of(digit, following, doc, start, n, again) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
-        pa.array(np.ascontiguousarray(digit).view(np.int64)), pa.array(np.ascontiguousarray(following).view(np.int64)),
-        pa.array(doc), pa.array(start), pa.array(n.astype(np.int32)), pa.array(again)], NAMES)
+        pa.array(np.ascontiguousarray(following).view(np.int64)), pa.array(np.ascontiguousarray(digit).view(np.int64)),
+        pa.array(doc), pa.array(start << 32 | n.astype(np.int64) << 1 | again)], NAMES)
 
 
 def settle(digit: np.ndarray, following: np.ndarray, doc: np.ndarray, start: np.ndarray,
@@ -95,22 +96,24 @@ def settle(digit: np.ndarray, following: np.ndarray, doc: np.ndarray, start: np.
     first = np.flatnonzero(lead)[np.cumsum(lead) - 1]
     again = (doc != doc[first]) | (start != start[first])
     known = merged(doc[again], start[again], n[again])
+    once = np.flatnonzero(lead)[np.argsort(order[lead])]  # as they came: rows of one document compress well together
     spread = mix(known[0].view(np.uint64) + known[1].view(np.uint64))  # settled rows follow no digit
     return batch_of(*(np.concatenate(x) for x in zip(
-        (digit[lead], following[lead], doc[lead], start[lead], n[lead], np.zeros(lead.sum(), bool)),
+        (digit[once], following[once], doc[once], start[once], n[once], np.zeros(len(once), bool)),
         (spread, spread, *known, np.ones(len(spread), bool)))))
 
 
 def split_by_digit(rows: DataFrame) -> DataFrame:
     """One pass of the sort: repeats (``again``), and rows whose digit others have too.
 
-    Rows that are alone under their digit are dropped.
+    Returns ``(doc, start, n, again)``. Rows that are alone under their digit are dropped.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the first row of the last group, and whether it has been passed on
         for batch in batches:
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            known = columns[5]
+            following, digit, doc, place = (c.to_numpy() for c in batch.columns)
+            known = (place & 1).astype(bool)
+            columns = [digit, following, doc, place >> 32, place >> 1 & 0x7FFFFFFF, known]
             if known.any():
                 yield batch_of(*(c[known] for c in columns))
             columns = [c[~known] for c in columns[:5]]
@@ -133,7 +136,10 @@ def split_by_digit(rows: DataFrame) -> DataFrame:
             yield batch_of(*(c[out] for c in columns), np.arange(len(out)) >= shared.sum())
             held = [c[firsts[-1]] for c in columns], final
 
-    return (rows.repartition("digit").sortWithinPartitions("digit", "next", "doc", "start").mapInArrow(run, ROW))
+    found = rows.repartition("digit").sortWithinPartitions("digit", "next", "doc", "place").mapInArrow(run, ROW)
+    return found.select("doc", F.shiftright("place", 32).alias("start"),
+                        F.shiftright("place", 1).bitwiseAND(0x7FFFFFFF).cast("int").alias("n"),
+                        (F.col("place").bitwiseAND(1) == 1).alias("again"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     x = slice(low, low + CHUNK)
                     yield settle(digit[x], np.zeros_like(digit[x]), keys[i:j][row[x]], start[x], np.ones(len(digit[x]), np.int64))
 
-    coarse = materialize(split_by_digit(docs.mapInArrow(runs, ROW)).select("doc", "start", "n", "again"), "passage-runs")
+    coarse = materialize(split_by_digit(docs.mapInArrow(runs, ROW)), "passage-runs")
     mixed = coarse.where("not again").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     fine = split_by_digit(docs.join(mixed, "doc").select("doc", "text", "runs").mapInArrow(windows, ROW))
     return coarse.where("again").select("doc", "start", "n").union(fine.where("again").select("doc", "start", "n"))
