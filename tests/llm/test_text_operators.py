@@ -31,8 +31,9 @@ def table(spark, texts, first=1, source="s"):
     return spark.createDataFrame([(first + i, t, source, "x", 0, 1) for i, t in enumerate(texts)], SCHEMA)
 
 
-def test_token_counts_equal_the_library(spark, folder):
-    file = f"{folder}/word_bpe_49k.json"
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])  # drops white space, keeps it
+def test_token_counts_equal_the_library(spark, folder, name):
+    file = f"{folder}/{name}"
     want = [len(e.ids) for e in Tokenizer.from_file(file).encode_batch([t or "" for t in ODD], add_special_tokens=False)]
     rows = count_tokens(table(spark, ODD), file).orderBy("doc_id").collect()
     assert [r.n_tokens for r in rows] == want

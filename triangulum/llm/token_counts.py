@@ -1,22 +1,20 @@
-"""Token counts of whole texts by a transducer compiled from a tokenizer file.
+"""Token counts of whole texts, as the tokenizers library gives them.
 
-The tokenizer drops white space and never joins characters across it, so a text is read by a
-deterministic transducer whose state is the word read so far and whose only emitting
-transition is the one that closes a word: it carries the number of tokens of that word.
+Many tokenizers drop white space and never join characters across it. A text's count is then the sum
+over its words, and each distinct word is encoded once: words are found and hashed for a whole slice of
+texts at a time, and their counts are kept in a table of fixed size.
 
-* States are identified by the 64-bit hash of the word read so far. Reading a byte maps every
-  state ``S`` to an affine function of ``S``; these maps compose associatively, so one running
-  sum (a prefix scan) over a chunk gives the state at each byte without a loop over bytes.
-* The count on a closing transition is compiled from the tokenizer file the first time the
-  transition is taken and kept in a table of fixed size.
+Other tokenizers make white space part of their tokens. With these, whole texts are encoded.
 
 Special strings such as ``<|endoftext|>`` hold no white space, so they lie within one word
-and are counted by the compiled transition as the tokenizer counts them.
+and are counted as the tokenizer counts them.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +29,29 @@ from triangulum.llm.memo import Memo
 TOKEN_LIMIT = 2048
 
 
-class CountingTransducer:
+# Cuts out words, single digits and runs of other characters; white space falls away.
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+DROPS_SPACE = (
+    {"type": "Split", "pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "WhitespaceSplit"},
+)
+KEEPS_WORDS_APART = (
+    {"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+
+
+def counts_by_word(spec: dict) -> bool:
+    """Whether the tokenizer of this file content surely gives a text the tokens of its words.
+
+    Only steps known to treat each word alone count; any other step means no.
+    """
+    steps = lambda part, inner: part.get(inner, [part]) if part else []
+    first, *others = steps(spec.get("pre_tokenizer"), "pretokenizers") or [None]
+    return (first in DROPS_SPACE and all(s["type"] == "ByteLevel" for s in others)
+            and all(s in KEEPS_WORDS_APART for s in steps(spec.get("normalizer"), "normalizers"))
+            and not any(re.search(r"\s", t["content"]) for t in spec.get("added_tokens", [])))
+
+
+class TokenCounter:
     """Counts the tokens of texts as the tokenizer in ``file`` does, without special tokens."""
 
     def __init__(self, file: str):
@@ -41,31 +61,35 @@ class CountingTransducer:
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._closing = Memo()
+        with open(file, encoding="utf-8") as f:
+            self._by_word = counts_by_word(json.load(f))
+        self._known = Memo()
 
     def counts(self, column: pa.Array) -> np.ndarray:
         """Tokens per row; a null or empty text has none."""
-        parts = [self._slice(data, offsets) for _, _, data, offsets in utf8_slices(column)]
+        count = self._of_words if self._by_word else self._encoded
+        parts = [count(data, offsets) for _, _, data, offsets in utf8_slices(column)]
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
-    def _slice(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        starts, ends, first = word_bounds(data, offsets)
-        states = stretch_hash(running_sum(byte_codes(False)[data]), starts, ends)
-
-        def compile_closing(where: np.ndarray) -> np.ndarray:
-            raw = data.tobytes()
-            words = [raw[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-            return np.array([len(x) for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    def _encoded(self, data: np.ndarray, bounds: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
+        """Tokens of each stretch from ``bounds`` to ``ends``, by default to the next bound."""
+        starts, ends = (bounds[:-1], bounds[1:]) if ends is None else (bounds, ends)
+        raw = data.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        return np.array([len(x) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)], np.int64)
 
-        emitted = np.zeros(len(states) + 1, np.int64)
-        np.cumsum(self._closing.get(states, compile_closing), out=emitted[1:])
-        return np.diff(emitted[first])
+    def _of_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts, ends, first = word_bounds(data, offsets)
+        words = stretch_hash(running_sum(byte_codes(False)[data]), starts, ends)
+        total = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(self._known.get(words, lambda where: self._encoded(data, starts[where], ends[where])), out=total[1:])
+        return np.diff(total[first])
 
 
 @lru_cache(2)
-def transducer(file: str) -> CountingTransducer:
-    """One compiled transducer per worker process, kept for its next tasks."""
-    return CountingTransducer(file)
+def token_counter(file: str) -> TokenCounter:
+    """One counter per worker process, kept for its next tasks."""
+    return TokenCounter(file)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -77,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = transducer(tokenizer_file).counts(batch.column(1))
+            counted = token_counter(tokenizer_file).counts(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(counted, pa.int64())], ["key", "n_bytes", "n_tokens"])
 
