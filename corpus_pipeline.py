@@ -16,6 +16,7 @@ from triangulum.llm.mixing import mix_sources
 from triangulum.llm.near_duplicates import near_duplicates
 from triangulum.llm.quality import CUT_OFF, fit_quality, score_quality
 from triangulum.llm.repeated_passages import drop_repeated_passages
+from triangulum.llm.row_keys import with_row_keys
 from triangulum.session import materialize
 
 
@@ -26,9 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies; one without id only if none has any."""
+    rows = with_row_keys(docs, "doc_id")
+    kept = near_duplicates(rows, key="_row").where("kept").select("_row").distinct()
+    return rows.join(kept, "_row").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,8 +45,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take every document as often as the mix of sources asks for, as repeated rows."""
-    copies = materialize(mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "copies")
-    taken = docs.join(copies, "doc_id")
+    rows = with_row_keys(docs, "doc_id")
+    copies = materialize(mix_sources(rows, key="_row").where("copies > 0").select("_row", "copies").distinct(), "copies")
+    taken = rows.join(copies, "_row")
     return taken.withColumn("_copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
 
 

@@ -116,6 +116,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_rows_without_key_lose_repeated_passages_too(spark):
+    passage = " ".join(f"p{i}" for i in range(60))  # made up, as are the texts
+    rows = [(None, "one:" + passage), (7, passage), (None, "two;" + passage), (None, None), (8, "short"), (8, "short")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.doc_id or 0, r.kept.decode()) for r in drop_repeated_passages(docs).collect())
+    assert got == [(0, ""), (0, "one:"), (0, "two;"), (7, passage), (8, "short"), (8, "short")]
+
+
 def test_different_texts_around_a_shared_passage_stay(spark):
     # Made-up letters: both hold the same 36 bytes at the end, and 40 bits of their hashes agree.
     texts = ["eoolzivuhtlwulantitlxpvselxywgvaqygxckwypktrksedlqkgwnipvfbzuazzivcipaqafcshnetvxukmlkvzwfkqdggjofov",

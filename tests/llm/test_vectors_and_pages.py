@@ -79,6 +79,16 @@ def test_archives_give_back_every_page_in_capture_order(spark, tmp_path):
     assert read_captures(write_captures(table.limit(0), str(tmp_path / "none"), F.timestamp_seconds("page_id"))).count() == 0
 
 
+def test_repeated_and_missing_page_ids_give_one_record_a_row(spark, tmp_path):
+    long = "<p>" + "a" * 200 + "</p>"  # made up
+    pages = [(1, "u", long), (1, "u", long), (2, "u", "x"), (2, "u", "y"), (None, "u", long), (None, "u", "z"), (None, "u", "z")]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    index = write_captures(table.repartition(2), str(tmp_path / "archives"), F.timestamp_seconds("page_id"))
+    got = [(r.id, r.refers_to, r.payload and r.payload.decode()) for r in read_captures(index).collect()]
+    want = [(1, None, long), (1, None, long), (2, None, "x"), (2, None, "y"), (None, 1, None), (None, None, "z"), (None, None, "z")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_loser_tree_merges_runs():
     rng = np.random.default_rng(4)
     for n in range(9):

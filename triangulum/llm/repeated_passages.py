@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triangulum.llm.hashing import byte_codes, mix, powers, running_sum, utf8_slices
+from triangulum.llm.row_keys import with_row_keys
 from triangulum.llm.text_encoder import binary_rows, ragged
 from triangulum.session import materialize
 
@@ -183,13 +184,14 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
     Adds ``kept`` (the remaining bytes, which may cut a character in two), ``n_bytes`` (before),
     ``n_removed`` and ``n_spans`` (maximal removed runs); columns of these names are
     replaced. Windows are compared as they stand in the input. Null counts as empty; texts shorter than
-    a window lose nothing. ``key`` must be an integer and not null; rows that repeat a key
-    must repeat the text, and lose the same bytes.
+    a window lose nothing. ``key`` must be an integer; rows without one come after all others, each a
+    document of its own. Rows that repeat a key must repeat the text, and lose the same bytes.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
+    docs = with_row_keys(docs, key)
+    rows = docs.select(F.col("_row").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     spans = repeated_windows(rows).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
-    kept = docs.drop(*new)
+    kept = docs.drop("_row", *new)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +216,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
 
     at = kept.columns.index(text)
     names = [f"c{i}" for i in range(len(kept.columns) + 1)]
-    joined = kept.toDF(*names[:-1]).join(spans, F.col(names[kept.columns.index(key)]) == F.col("doc"), "left")
+    joined = docs.select(*kept.columns, "_row").toDF(*names[:-1], "_row").join(spans, F.col("_row") == F.col("doc"), "left")
     runs = F.coalesce("_runs", F.array().cast("array<struct<start:bigint,n:int>>")).alias(names[-1])
     kinds = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, kept.schema.fields))
     return (joined.select(*names[:-1], runs)

@@ -35,12 +35,13 @@ def url_key(url: str) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_replace(rest, r"^[^/?#]*", ""))
 
 
-def record(kind: str, url: str | None, time: str, page: int, digest: str, size: int, first: int | None,
+def record(kind: str, url: str | None, time: str, page: int | None, digest: str, size: int, first: int | None,
            payload: bytes) -> bytes:
     """One compressed WARC record; a revisit keeps the HTTP headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {time}",
+    name = f"uuid:{uuid.uuid4()}" if page is None else f"page:{page}"
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", f"WARC-Date: {time}",
              f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
              f"Content-Length: {len(block)}"]
     if url is not None:
@@ -97,17 +98,20 @@ def write_captures(pages: DataFrame, folder: str, captured: Column, url: str = "
     The index ``(url_key, captured, id, archive, offset, length)`` is ordered by URL key, time
     and id. Payloads are the page's UTF-8 bytes (null: empty). Of equal payloads of at least
     ``MIN_PAYLOAD`` bytes the one with the smallest key is stored and the others revisit it.
-    ``key`` must be an integer, not null and not repeated; ``captured`` is a timestamp. ``folder`` must be new and, on a
-    cluster, shared.
+    ``key`` must be an integer; a page without one is never the first of equal payloads that have one, and
+    rows that repeat a key give a record each. ``captured`` is a timestamp. ``folder`` must be new and, on a cluster, shared.
     """
     rows = pages.select(F.col(key).cast("bigint").alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"),
                         F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
     payload = F.col("html").cast("binary")
-    digests = materialize(rows.select("id", F.sha2(payload, 256).alias("digest"), F.octet_length("html").alias("size")), "payloads")
+    rows = rows.withColumn("digest", F.sha2(payload, 256))
+    # One row per id and payload, so that the join below gives every page one record.
+    digests = materialize(rows.select("id", "digest", F.octet_length("html").alias("size")).distinct(), "payloads")
     firsts = materialize(digests.where(F.col("size") >= MIN_PAYLOAD).groupBy("digest").agg(F.min("id").alias("first")), "first-payloads")
     known = materialize(digests.join(firsts, "digest", "left").select(
-        "id", "digest", "size", F.when(F.col("first") != F.col("id"), F.col("first")).alias("first")), "captures")
-    ready = rows.join(known, "id").select(
+        F.col("id").alias("known_id"), F.col("digest").alias("known_digest"), "size",
+        F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("first")), "captures")
+    ready = rows.join(known, F.col("id").eqNullSafe(F.col("known_id")) & (F.col("digest") == F.col("known_digest"))).select(
         url_key("url").alias("url_key"), F.coalesce("captured", F.lit("")).alias("captured"), "id", "url", "digest",
         F.col("size").cast("bigint"), "first", F.when(F.col("first").isNull(), payload).alias("payload"))
 
@@ -141,21 +145,23 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     """Merge the index runs of all archives into one order by URL key, capture time and id."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
-        names: list[str] = []
+        schema = None
         for batch in batches:
-            names = batch.schema.names
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(row[3], []).append(row)
+            schema = batch.schema
+            for key, time, page, *place in zip(*(c.to_pylist() for c in batch.columns)):
+                # Null does not compare: whether there is an id comes before the id.
+                held.setdefault(place[0], []).append((key, time, page is not None, page, *place))
         for run in held.values():
             run.sort()  # one pass over what is in order already; a shuffle may deliver pieces out of turn
         out = []
+        batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
         for row in LoserTree(list(held.values())):
-            out.append(row)
+            out.append(row[:2] + row[3:])
             if len(out) == 4096:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
+                yield batch_of(out)
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
+            yield batch_of(out)
 
     return runs.repartitionByRange("url_key", "captured", "id").mapInArrow(merge, INDEX)
 
@@ -170,7 +176,7 @@ def read_captures(index: DataFrame) -> DataFrame:
         from pyarrow import fs
 
         files: dict[str, pa.NativeFile] = {}
-        number = lambda urn: int(urn.rsplit(":", 1)[1].rstrip(">"))
+        number = lambda urn: int(urn.rsplit(":", 1)[1].rstrip(">")) if urn.startswith("<urn:page:") else None
         for batch in batches:
             for low in range(0, len(batch), 256):
                 rows = []
