@@ -35,10 +35,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that occurred before out of the texts; documents with nothing left go."""
-    cut = drop_repeated_passages(docs)
-    # A cut may split a character; what is left of it is dropped. Untouched texts stay as they are.
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", ""))
+    cut = drop_repeated_passages(docs, split_characters=False)
+    # Untouched texts stay as they are, null included.
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     cut = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return cut.where("n_removed = 0 or trim(text) != ''").select(docs.columns)
 

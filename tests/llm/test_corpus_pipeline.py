@@ -21,3 +21,12 @@ def test_documents_without_id_stay_unless_they_are_copies(spark):
 def test_mix_takes_documents_without_id(spark):
     docs = documents(spark, [(None, "one two"), (None, "three four"), (3, "five six")])
     assert sorted(r.text for r in cp.mix_to_weights(spark, docs, "").collect()) == ["five six", "one two", "three four"]
+
+
+def test_cut_texts_keep_replacement_characters_of_the_input(spark):
+    # Made-up texts: the repeat begins and ends inside a character. The letters before it share their last
+    # byte, those after it their first.
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = documents(spark, [(1, "\u00e9" + passage + "\u00e9"), (2, "bad \ufffd byte \u0129" + passage + "\u00e8 end \ufffd")])
+    texts = {r.doc_id: r.text for r in cp.remove_repeated_passages(spark, docs, "").collect()}
+    assert texts == {1: "\u00e9" + passage + "\u00e9", 2: "bad \ufffd byte  end \ufffd"}

@@ -178,11 +178,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return coarse.where("again").select("doc", "start", "n").union(fine.where("again").select("doc", "start", "n"))
 
 
-def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def whole_characters(stays: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``stays`` without the bytes of UTF-8 characters that do not stay whole."""
+    lead = (data & 0xC0) != 0x80
+    lead[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(lead)
+    if not len(starts):
+        return stays
+    return np.repeat(np.logical_and.reduceat(stays, starts), np.diff(np.append(starts, len(data))))
+
+
+def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", split_characters: bool = True) -> DataFrame:
     """``docs`` with each text's repeated bytes removed.
 
-    Adds ``kept`` (the remaining bytes, which may cut a character in two), ``n_bytes`` (before),
-    ``n_removed`` and ``n_spans`` (maximal removed runs); columns of these names are
+    Adds ``kept`` (the remaining bytes; without ``split_characters``, what is left of a character that
+    a cut splits goes too), ``n_bytes`` (before), ``n_removed`` (bytes of repeated windows) and ``n_spans`` (maximal removed runs); columns of these names are
     replaced. Windows are compared as they stand in the input. Null counts as empty; texts shorter than
     a window lose nothing. ``key`` must be an integer; rows without one come after all others, each a
     document of its own. Rows that repeat a key must repeat the text, and lose the same bytes.
@@ -210,8 +220,11 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
                 removed, spans_of = np.diff(before[edges]), np.diff(begins[edges])
                 stays = np.delete(~gone, edges[1:] - 1)
                 sizes = np.diff(offsets)
+                if not split_characters:
+                    stays = whole_characters(stays, data, offsets)
+                left = np.diff(np.concatenate([[0], np.cumsum(stays)])[offsets])
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(i, j - i).columns[:-1], binary_rows(data[stays], sizes - removed).cast(pa.binary()),
+                    [*batch.slice(i, j - i).columns[:-1], binary_rows(data[stays], left).cast(pa.binary()),
                      pa.array(sizes), pa.array(removed), pa.array(spans_of)], [*names[:-1], *new])
 
     at = kept.columns.index(text)
