@@ -17,9 +17,11 @@ from triangulum.llm.token_counts import count_tokens
 from triangulum.llm.token_files import read_sequences, write_sequences
 
 SCHEMA = "doc_id bigint, text string, source string, key string, part int, n_tokens int"
+# Two long words with equal polynomial hashes: their letters follow the parity of the bits of each place.
+SELF_SIMILAR = ["".join("ab"[(i.bit_count() + swap) % 2] for i in range(1024)) for swap in (0, 1)]
 # Made-up texts: no words, one word, special strings, contractions, other scripts, repeated spaces.
 ODD = [None, "", "   \n", "word", "It's 'stuff' they've said\n\n  to  us.  ", "a<|endoftext|>b <|startoftext|>",
-       "ÀÉ é 漢字 १२३ 🙂🙂 x\u0085y", "A a A a", "a" * 500, " ".join(f"w{i}" for i in range(30000))]
+       *SELF_SIMILAR, "ÀÉ é 漢字 १२३ 🙂🙂 x\u0085y", "A a A a", "a" * 500, " ".join(f"w{i}" for i in range(30000))]
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,11 @@ def test_near_duplicates_link_copies_and_nothing_else(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_long_self_similar_words_are_told_apart(spark):
+    rows = near_duplicates(table(spark, [*SELF_SIMILAR, SELF_SIMILAR[0]])).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [1, 2, 1]
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     rng = np.random.default_rng(4)
     base = [f"t{i}" for i in range(120)]

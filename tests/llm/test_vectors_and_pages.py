@@ -44,6 +44,12 @@ def test_norm_buckets_prune_without_losing_a_result():
         assert ids[rows == q].tolist() == order and scores[rows == q].tolist() == score[order].tolist()
 
 
+def test_buckets_without_a_candidate_are_passed_over(spark):
+    x = [[100, 0, 0, 0], *[[70, 71, 0, 0]] * 1023, *[[0, 0, 95, 0]] * 1000]
+    rows = top_products(vectors(spark, np.array(x) / 64), F.col("vec_id") == 0).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == [(n, n, 7000) for n in range(1, 21)]
+
+
 def test_near_vectors_find_links_and_leave_others_alone(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 32))

@@ -3,8 +3,11 @@
 A column is read as one byte array. With an odd base ``B`` the running sum
 ``S[i] = sum(code[byte[k]] * B**k for k < i)`` (modulo 2**64) gives the hash of any stretch
 ``[s, e)`` as ``(S[e] - S[s]) * B**-s``: equal stretches have equal hashes wherever they lie,
-and no Python code runs per byte or per word. Reading a byte is an affine map on the state
-``S``, and the running sum composes those maps.
+and no Python code runs per byte or per word.
+
+Such sums are safe for windows of some hundred bytes only: long self-similar texts (over ``a`` and ``b``,
+say) have equal sums modulo 2**64 for every odd base. Words may have any length, so :func:`spans_hash`
+mixes each byte with its place in the word before it adds them up.
 """
 
 from __future__ import annotations
@@ -59,8 +62,17 @@ def running_sum(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def stretch_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mix((sums[end] - sums[start]) * powers(len(sums))[1][start])
+def spans_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each of the spans ``[start, end)``, which ascend and do not overlap.
+
+    Every pair of a code and a place gives a number of its own, so only chance makes two spans alike.
+    """
+    begun = np.zeros(len(codes), np.int64)
+    begun[starts] = starts
+    place = np.arange(len(codes)) - np.maximum.accumulate(begun)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(mix(codes + place.astype(np.uint64) * np.uint64(INVERSE)), out=sums[1:])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 def utf8_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -103,4 +115,4 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word, and the first word of each row (see :func:`word_bounds`)."""
     starts, ends, first = word_bounds(data, offsets)
-    return stretch_hash(running_sum(byte_codes(lower)[data]), starts, ends), first
+    return spans_hash(byte_codes(lower)[data], starts, ends), first

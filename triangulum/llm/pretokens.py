@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from triangulum.llm.hashing import BASE, mix, running_sum, stretch_hash
+from triangulum.llm.hashing import BASE, mix, spans_hash
 
 LETTER, NUMBER, WHITE, OTHER, UNKNOWN = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -95,5 +95,5 @@ class PieceCutter:
             cut &= ~inside
         starts = np.flatnonzero(cut[:n])
         ends = np.append(starts[1:], n)
-        hashes = stretch_hash(running_sum(self._codes[chars]), starts, ends)
+        hashes = spans_hash(self._codes[chars], starts, ends)
         return Pieces(text, starts, ends, np.searchsorted(starts, rows), hashes)

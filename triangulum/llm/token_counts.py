@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triangulum.llm.hashing import byte_codes, running_sum, stretch_hash, utf8_slices, word_bounds
+from triangulum.llm.hashing import byte_codes, spans_hash, utf8_slices, word_bounds
 from triangulum.llm.memo import Memo
 
 TOKEN_LIMIT = 2048
@@ -80,7 +80,7 @@ class TokenCounter:
 
     def _of_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts, ends, first = word_bounds(data, offsets)
-        words = stretch_hash(running_sum(byte_codes(False)[data]), starts, ends)
+        words = spans_hash(byte_codes(False)[data], starts, ends)
         total = np.zeros(len(words) + 1, np.int64)
         np.cumsum(self._known.get(words, lambda where: self._encoded(data, starts[where], ends[where])), out=total[1:])
         return np.diff(total[first])

@@ -64,6 +64,8 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
                 product = np.einsum("ij,ij->i", queries[i], bucket[j])
                 good = product >= least[i]
                 new.append((i[good], own[j[good]], product[good]))
+        if not new:
+            continue
         rows, found, scores = (np.concatenate([x, *y]) for x, y in zip((rows, found, scores), zip(*new)))
         order = np.lexsort((found, -scores, rows))
         rows, found, scores = rows[order], found[order], scores[order]
