@@ -95,14 +95,14 @@ def utf8_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         i = j
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words (runs without ASCII white space): starts, ends, and first word of each row.
+def word_bounds(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words (runs without the bytes in ``space``): starts, ends, and first word of each row.
 
     The third array has one entry per row and one more, so row ``r`` holds the words from
     ``first[r]`` up to ``first[r + 1]``.
     """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACE[data]
+    inside[:-1] = ~space[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     cut = np.zeros(len(data) + 1, bool)
