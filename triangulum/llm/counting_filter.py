@@ -91,9 +91,10 @@ def write_filters(packing: Packing, entries: Entries, part_bits: int) -> pa.Tabl
         rest = left[a:b] & np.uint64((1 << free) - 1)
         quotients = (rest >> np.uint64(free - quotient_bits)).astype(np.int64)
         runs = np.bincount(quotients, minlength=1 << quotient_bits)
+        width = next(w for w in (1, 2, 4) if runs.max() < 1 << 8 * w)
         counters, large = _small(counts[a:b])
         rows.append({"length": packing.length, "part": part, "quotient_bits": quotient_bits,
-                     "runs": runs.astype("<u2" if runs.max() < 1 << 16 else "<u4").tobytes(),
+                     "runs": runs.astype(f"<u{width}").tobytes(),
                      "left": _low_bytes(rest & np.uint64((1 << (free - quotient_bits)) - 1), free - quotient_bits),
                      "right": _low_bytes(right[a:b], packing.right_bits), "counts": counters, "large": large})
     return pa.Table.from_pylist(rows, pa.schema([
