@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triangulum.operators import given_wedges, history, influence
+from triangulum.operators import (
+    arrival, communities, given_wedges, history, influence, lookalikes, recommendations, separation, squares, strong_components)
 from triangulum.operators.edges import simple_edges
 from triangulum.operators.numbering import number_keys
 from triangulum.operators.separate_graphs import triangles_per_graph
@@ -73,3 +74,37 @@ def account_influence(spark: SparkSession, root: str) -> DataFrame:
 
 def triangle_closing_delays(spark: SparkSession, root: str) -> DataFrame:
     return history.triangle_closing_delays(tables.follow_edges(spark, root, "src", "dst", "followed_at"))
+
+
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that all reach one another along follows."""
+    return strong_components.strongly_connected_components(tables.follow_edges(spark, root))
+
+
+def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How many pairs of accounts lie within one, two and more follow steps."""
+    return separation.degrees_of_separation(tables.follow_edges(spark, root))
+
+
+def detect_communities(spark: SparkSession, root: str) -> DataFrame:
+    return communities.detect_communities(tables.follow_edges(spark, root))
+
+
+def friend_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten active accounts for each account, those that share most neighbors with it."""
+    return recommendations.friend_recommendations(tables.follow_edges(spark, root), tables.accounts(spark, root, "account_id", "status"))
+
+
+def squares_per_vertex(spark: SparkSession, root: str) -> DataFrame:
+    return squares.squares_per_vertex(tables.follow_edges(spark, root))
+
+
+def earliest_post_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """When a post by the verified accounts could have reached each other account."""
+    periods = history.follow_periods(tables.follow_edges(spark, root, "src", "dst", "followed_at"), tables.follow_changes(spark, root))
+    verified = tables.accounts(spark, root, "account_id", "verified").where("verified").select(F.col("account_id").alias("vertex"))
+    return arrival.earliest_arrival(periods, verified).withColumnRenamed("vertex", "account_id")
+
+
+def impersonating_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return lookalikes.impersonating_accounts(tables.accounts(spark, root, "account_id", "handle", "display_name", "verified"))
