@@ -3,13 +3,16 @@
 import datetime
 import random
 
+import pytest
 
 from triangulum.operators import changes as Ch
 from triangulum.session import new_work_path
+from triangulum.sources import storage
 from triangulum.streaming import changes as St
 from triangulum.streaming import ingest
 
 T0 = datetime.datetime(2025, 1, 1)
+CHANGES = "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp"
 
 
 def made_up_feed(seed, n=12, events=90):
@@ -76,18 +79,40 @@ def test_edge_line_ingest_never_repeats_a_line(spark):
     assert got == [(1, 1, 2), (3, 4, 5), (4, 6, 7)]
 
 
-def test_hourly_activity_stream_matches_the_batch_rule(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_hours_are_published_once_they_are_closed(spark, zone):
     _, feed = made_up_feed(4)
-    changes = spark.createDataFrame(feed, "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp")
+    feed.sort(key=lambda r: r[5])  # feeds come in order of arrival
+    changes = spark.createDataFrame(feed, CHANGES)
     landing, events, hours, late, ck = (new_work_path(spark, n) for n in ("landing", "events", "hours", "late", "ck"))
-    write_feed(spark, feed[: len(feed) // 2], landing, 2)
-    St.hourly_activity_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, hours, late, ck)
-    write_feed(spark, feed[len(feed) // 2:], landing, 2, first=2)
-    St.hourly_activity_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, hours, late, ck)
-    got = sorted(map(tuple, St.activity_hours(spark, hours).collect()))
+    before, published = spark.conf.get("spark.sql.session.timeZone"), []
     want = sorted(map(tuple, Ch.hourly_activity(changes).collect()))
-    assert got == want
-    assert St.late_events(spark, late).count() == sum(r[3] for r in want)
-    closed = St.closed_hours(spark, hours, events).collect()
-    latest = max(r[5] for r in feed)
-    assert all(r["window_start"] + datetime.timedelta(hours=2) <= latest for r in closed)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for part, cut in enumerate([slice(0, 40), slice(40, 41), slice(41, None)]):
+            spark.createDataFrame(feed[cut], CHANGES).coalesce(1).write.parquet(f"{landing}/part-{part}")
+            St.hourly_activity_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, hours, late, ck)
+            closed = {r.window_start: (r.follows, r.unfollows) for r in spark.read.parquet(hours).collect()}
+            assert len(closed) == spark.read.parquet(hours).count()
+            latest = feed[cut][-1][5]
+            assert closed == {w: (f, u) for w, f, u, _ in want if f + u and w + datetime.timedelta(hours=2) <= latest}
+            published.append(len(closed))
+        assert sorted(map(tuple, St.activity_hours(spark, hours).collect())) == want
+        assert spark.read.parquet(late).count() == sum(r[3] for r in want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert 0 < published[0] < published[-1]
+
+
+def test_tables_hold_one_row_per_event_and_no_staging_stays(spark):
+    _, feed = made_up_feed(5)
+    landing, table, ck = (new_work_path(spark, n) for n in ("landing", "events", "ck"))
+    write_feed(spark, feed, landing, 4)
+    St.dedupe_change_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), table, ck)
+    assert spark.read.parquet(table).count() == len({r[0] for r in feed})
+    batch = St.change_stream(spark, f"{landing}/*", "*.parquet").schema
+    last = spark.read.schema(batch).parquet(f"{landing}/part-3")
+    kept = sorted(map(tuple, St.deduped_events(spark, table).collect()), key=repr)
+    St._merge_events(spark, table, last, 3)  # a batch that is repeated after a stop
+    assert sorted(map(tuple, St.deduped_events(spark, table).collect()), key=repr) == kept
+    assert storage.list_dirs(spark, f"{table}-staging") == []

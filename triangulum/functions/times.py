@@ -6,8 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour(time: Column | str) -> Column:
+    """The start of the UTC hour that holds a timestamp."""
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
