@@ -10,6 +10,7 @@ from triangulum.session import new_work_path
 from triangulum.sources import storage
 from triangulum.streaming import changes as St
 from triangulum.streaming import ingest
+from triangulum.streaming.bursts import bursts_so_far, follow_burst_stream
 
 T0 = datetime.datetime(2025, 1, 1)
 CHANGES = "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp"
@@ -113,6 +114,50 @@ def test_tables_hold_one_row_per_event_and_no_staging_stays(spark):
     batch = St.change_stream(spark, f"{landing}/*", "*.parquet").schema
     last = spark.read.schema(batch).parquet(f"{landing}/part-3")
     kept = sorted(map(tuple, St.deduped_events(spark, table).collect()), key=repr)
-    St._merge_events(spark, table, last, 3)  # a batch that is repeated after a stop
+    St.merge_events(spark, table, last, 3)  # a batch that is repeated after a stop
     assert sorted(map(tuple, St.deduped_events(spark, table).collect()), key=repr) == kept
     assert storage.list_dirs(spark, f"{table}-staging") == []
+
+
+def plain_bursts(feed):
+    first = {}
+    for row in sorted(feed, key=lambda r: r[5]):
+        first.setdefault(row[0], row)
+    times = {}
+    for _, src, dst, op, at, arrived in first.values():
+        if op and op.strip().lower() == "follow" and src not in (None, dst) and arrived - at <= datetime.timedelta(days=10):
+            times.setdefault(dst, []).append(at)
+    runs = []
+    for account, found in times.items():
+        found.sort()
+        run = [found[0]]
+        for at in found[1:] + [datetime.datetime.max]:
+            if at - run[-1] > datetime.timedelta(hours=6):
+                runs.append((account, run[0], run[-1], len(run)))
+                run = []
+            run.append(at)
+    return sorted(r for r in runs if r[3] > 1)
+
+
+@pytest.mark.parametrize("cuts", [[], [1, 100], [40, 41, 90, 130]])
+def test_bursts_do_not_depend_on_the_files(spark, cuts):
+    rng = random.Random(7)
+    feed = []
+    for i in range(160):  # made up: two months of follows, some of them late or delivered twice
+        at = T0 + datetime.timedelta(hours=rng.randrange(1400))
+        late = rng.choice([0, 0, 1, 200, 239, 240, 300])
+        feed.append((i, rng.choice([1, 2, 3, None]), rng.randrange(3), rng.choice(["follow", "Follow ", "unfollow"]), at, at + datetime.timedelta(hours=late)))
+        if i % 6 == 0:
+            feed.append((*feed[-1][:5], feed[-1][5] + datetime.timedelta(days=rng.randrange(1, 30))))
+            feed.append((1000 + i, 9, feed[-1][2], "follow", at + datetime.timedelta(hours=6), at + datetime.timedelta(hours=6)))
+    feed.sort(key=lambda r: (r[5], r[0]))
+    landing, events, bursts, ck = (new_work_path(spark, n) for n in ("landing", "events", "bursts", "ck"))
+    for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(feed)])):
+        rows = feed[a:b]
+        rng.shuffle(rows)
+        spark.createDataFrame(rows, CHANGES).coalesce(1).write.parquet(f"{landing}/part-{part}")
+        follow_burst_stream(spark, St.change_stream(spark, f"{landing}/*", "*.parquet", 1), events, bursts, ck)
+    want = plain_bursts(feed)
+    assert sorted(map(tuple, bursts_so_far(spark, bursts).collect())) == want
+    sent = [tuple(r) for r in spark.read.parquet(bursts).select("account_id", "started_at", "ended_at", "follows").collect()]
+    assert sorted(sent) == [b for b in want if b[2] < feed[-1][5] - datetime.timedelta(days=10, hours=6)]
