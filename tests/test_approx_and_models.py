@@ -1,5 +1,6 @@
 """Approximate estimators against exact values, and held-out quality of the models."""
 
+import datetime
 import itertools
 import random
 
@@ -88,7 +89,6 @@ def test_spam_scores_have_held_out_auc(spark, data_dir):
 
 def test_follow_back_examples_are_one_way_at_follow_time(spark):
     follows = spark.createDataFrame([(2, 1, None)], "src bigint, dst bigint, followed_at timestamp")
-    import datetime
     t = datetime.datetime(2025, 1, 1)
     # Made-up feed: 1->2 returns an existing follow (no example); 3->4 is returned later, and
     # that return is itself no example because 3->4 exists by then; 5->6 is never returned.
@@ -99,3 +99,25 @@ def test_follow_back_examples_are_one_way_at_follow_time(spark):
         "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp")
     got = {(r["src"], r["dst"]): r["label"] for r in Fb.follow_back_examples(follows, changes).collect()}
     assert got == {(3, 4): 1.0, (5, 6): 0.0}
+
+
+def test_follow_back_features_know_nothing_of_later_events(spark):
+    rng = random.Random(8)
+    day = lambda n: datetime.datetime(2025, 1, 1) + datetime.timedelta(hours=n)
+    # A made-up snapshot and feed.
+    snapshot = [(a, b, day(-rng.randrange(1, 900))) for a in range(12) for b in range(12) if a != b and rng.random() < 0.15]
+    feed = [(i, *rng.sample(range(12), 2), rng.choice(["follow", "follow", "unfollow"]), day(i * 3), day(i * 3)) for i in range(80)]
+    now, want = {(a, b) for a, b, _ in snapshot}, {}
+    for _, u, v, op, at, _ in feed:
+        if op == "follow" and (v, u) not in now:
+            near = lambda x: {a + b - x for a, b in now if x in (a, b)}
+            followers = lambda x: sum(b == x for _, b in now)
+            mutual = lambda x: sum((b, a) in now for a, b in now if b == x)
+            want[u, v, at] = (followers(u), sum(a == u for a, _ in now), mutual(u), followers(v), mutual(v), len(near(u) & near(v)),
+                              min(len(near(u)), len(near(v))))
+        (now.add if op == "follow" else now.discard)((u, v))
+    rows = Fb.follow_back_features(
+        spark.createDataFrame(snapshot, "src bigint, dst bigint, followed_at timestamp"),
+        spark.createDataFrame(feed, "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp")).collect()
+    got = {(r.src, r.dst, r.event_at): (r.u_followers, r.u_following, r.u_mutual, r.v_followers, r.v_mutual, r.common, r.min_degree) for r in rows}
+    assert got == want
