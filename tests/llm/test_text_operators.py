@@ -155,6 +155,29 @@ def test_mix_meets_targets_within_the_repeat_bound(spark):
     assert mix_sources(table(spark, [])).count() == 0
 
 
+def test_mix_is_near_its_targets_with_few_large_documents(spark):
+    rng = np.random.default_rng(9)
+    docs = None
+    for i, source in enumerate("abcdef"):  # b, c and f reach three times their size; the others share what these leave
+        texts = ["w " * int(n) for n in rng.pareto(1.1, 80 if source in "ade" else 15) * 20 + 1]
+        rows = table(spark, texts, first=1000 * i, source=source)
+        docs = rows if docs is None else docs.union(rows)
+    rows = mix_sources(docs).collect()
+    size = {s: sum(r["size"] for r in rows if r.source == s) for s in "abcdef"}
+    weight, full, targets = dict(zip("abcdef", [1, 2, 3] * 2)), set(), {}
+    while True:
+        level = (sum(size.values()) - sum(3 * size[s] for s in full)) / sum(weight[s] for s in size if s not in full)
+        over = {s for s in size if s not in full and level * weight[s] > 3 * size[s]}
+        if not over:
+            break
+        full |= over
+    assert len(full) > 1
+    for s in size:
+        want = 3 * size[s] if s in full else level * weight[s]
+        assert all(r.target == pytest.approx(want) for r in rows if r.source == s)
+        assert sum(r["size"] * r.copies for r in rows if r.source == s) == pytest.approx(want, rel=0.02)
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     rng = np.random.default_rng(6)
     words = lambda: " ".join(rng.choice(["river", "stone", "light", "garden", "winter"], 40))

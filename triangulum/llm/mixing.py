@@ -5,6 +5,9 @@ by whole passes over the source plus one more copy of the documents placed below
 The threshold comes from a histogram of sizes by source and leading 12 bits of the place; only
 the bucket in which the budget ends is refined, by the next 12 bits, four times in all. No
 document is sorted, and reruns take the same documents.
+
+A large document at the threshold would miss the target. So large documents are taken first, up to their share of the budget. Small
+ones then fill what is left, and those placed behind their threshold that are small enough fill the last rest.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from triangulum.session import materialize
 MAX_REPEATS = 3
 WEIGHTS = (1.0, 2.0, 3.0)
 STEP_BITS, STEPS = 12, 4
+LARGE = 16  # documents with more than this part of their source's words are taken first
+FILLS = 3   # large ones, small ones, and such as fit into the last rest
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,40 +66,55 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repe
 
     ``sizes`` has ``source``, ``size`` and ``place`` (see :func:`place_of`) and is scanned once
     per refinement, so it should be a written table. The result adds to
-    :func:`source_targets` the columns ``passes`` (copies of every document) and
-    ``threshold`` (documents placed below it are taken once more).
+    :func:`source_targets` the columns ``passes`` (copies of every document) and ``once_more``: documents with
+    ``start <= place < end`` and more than ``above`` but at most ``largest`` words, for any entry of this list, are taken once more.
     """
     targets = source_targets(sizes, weights, max_repeats)
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    plan = materialize(targets.select(
-        "source", "source_size", "target", passes.alias("passes"), F.lit(0).cast("bigint").alias("threshold"),
-        (F.col("target") - passes * F.col("source_size")).alias("budget")), "mix-plan")
-    for step in range(1, STEPS + 1):
-        shift = STEP_BITS * (STEPS - step)
-        # At the first step every document is in the one bucket that is open.
-        opened = plan.select(F.col("source").alias("s"), F.col("threshold").alias("open"), "budget")
-        inside = (sizes.join(opened, F.col("source").eqNullSafe(F.col("s"))
-                             & (F.shiftright("place", shift + STEP_BITS) == F.shiftright("open", shift + STEP_BITS)))
-                  .groupBy("source", "budget", F.shiftright("place", shift).alias("bucket")).agg(F.sum("size").alias("held")))
-        up_to = F.sum("held").over(Window.partitionBy("source").orderBy("bucket"))
-        ends = (inside.withColumn("up_to", up_to)
-                .groupBy("source").agg(
-                    # The first bucket that the budget does not cover whole, and what is left for it.
-                    F.min(F.when(F.col("up_to") > F.col("budget"), F.struct(
-                        "bucket", (F.col("budget") - F.col("up_to") + F.col("held")).alias("left"), "held"))).alias("end"))
-                .select(F.col("source").alias("s"), "end"))
-        last = step == STEPS
-        # Documents that share a whole place are taken or left together, whichever is nearer.
-        take_end = (F.col("end.left") * 2 > F.col("end.held")).cast("bigint") if last else F.lit(0)
-        plan = materialize(plan.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            "source", "source_size", "target", "passes",
-            F.coalesce(F.shiftleft(F.col("end.bucket") + take_end, shift), F.col("threshold")).alias("threshold"),
-            F.coalesce("end.left", "budget").alias("budget")), "mix-plan")
-    return plan.drop("budget")
-
-
-def copies_of(place: Column) -> Column:
-    return (F.col("passes") + (place < F.col("threshold")).cast("bigint")).cast("int")
+    whole = F.lit(1 << STEP_BITS * STEPS)
+    limits = targets.select(F.col("source").alias("s"), (F.col("source_size") / LARGE).alias("limit"))
+    large = (sizes.join(limits, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") > F.col("limit")))
+             .groupBy("s").agg(F.sum("size").alias("large")))
+    more = F.col("target") - passes * F.col("source_size")
+    first = F.coalesce(more * F.col("large") / F.col("source_size"), F.lit(0.0))
+    plan = targets.join(large, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "source_size", "target", passes.alias("passes"), F.lit(0).cast("bigint").alias("start"), (F.col("source_size") / LARGE).alias("above"),
+        F.col("source_size").cast("double").alias("largest"), first.alias("budget"), (more - first).alias("kept_back"),
+        F.array().cast("array<struct<start bigint, end bigint, above double, largest double>>").alias("once_more"))
+    for fill in range(1, FILLS + 1):
+        plan = materialize(plan.withColumn("end", F.lit(0).cast("bigint")), "mix-plan")
+        for step in range(1, STEPS + 1):
+            shift = STEP_BITS * (STEPS - step)
+            # At the first step every document is in the one bucket that is open.
+            opened = plan.select(F.col("source").alias("s"), F.col("end").alias("open"), "budget", "start", "above", "largest")
+            inside = (sizes.join(opened, F.col("source").eqNullSafe(F.col("s")) & (F.col("place") >= F.col("start")) & (F.col("size") > F.col("above")) & (F.col("size") <= F.col("largest"))
+                                 & (F.shiftright("place", shift + STEP_BITS) == F.shiftright("open", shift + STEP_BITS)))
+                      .groupBy("source", "budget", F.shiftright("place", shift).alias("bucket")).agg(F.sum("size").alias("held")))
+            up_to = F.sum("held").over(Window.partitionBy("source").orderBy("bucket"))
+            ends = (inside.withColumn("up_to", up_to)
+                    .groupBy("source").agg(
+                        # The first bucket that the budget does not cover whole, and what is left for it.
+                        F.min(F.when(F.col("up_to") > F.col("budget"), F.struct(
+                            "bucket", (F.col("budget") - F.col("up_to") + F.col("held")).alias("left"), "held"))).alias("found"))
+                    .select(F.col("source").alias("s"), "found"))
+            # The document at the end is taken or left, whichever is nearer; but among small ones it must leave a rest to fill.
+            last = fill != 2 and step == STEPS
+            take_end = (F.col("found.left") * 2 > F.col("found.held")).cast("bigint") if last else F.lit(0)
+            plan = materialize(plan.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
+                "source", "source_size", "target", "passes", "start", "above", "largest", "kept_back", "once_more",
+                F.coalesce(F.shiftleft(F.col("found.bucket") + take_end, shift), whole if step == 1 else F.col("end")).alias("end"),
+                F.coalesce(F.col("found.left") - take_end * F.col("found.held"), "budget").alias("budget")), "mix-plan")
+        plan = plan.withColumn("once_more", F.concat("once_more", F.array(F.struct("start", "end", "above", "largest"))))
+        rest = F.col("budget") + F.col("kept_back")
+        small = (F.lit(0), F.col("above")) if fill == 1 else (F.col("end"), rest)
+        plan = plan.select("source", "source_size", "target", "passes", small[0].cast("bigint").alias("start"), F.lit(0.0).alias("above"),
+                           small[1].alias("largest"), rest.alias("budget"), F.lit(0.0).alias("kept_back"), "once_more")
+    return plan.select("source", "source_size", "target", "passes", "once_more")
+
+
+def copies_of(place: Column, size: Column) -> Column:
+    more = F.exists("once_more", lambda r: (r["start"] <= place) & (place < r["end"]) & (size > r["above"]) & (size <= r["largest"]))
+    return (F.col("passes") + more.cast("bigint")).cast("int")
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
@@ -103,15 +123,15 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
 
     Returns ``(key, source, size, source_size, target, copies)``, one row per row of ``docs``.
     ``size`` is the number of words (0 for null and empty texts). Each source's taken words
-    differ from its target by at most half the size of the documents at its threshold, and no
-    document is taken more than ``max_repeats`` times. Rows of one key are taken alike.
+    differ from its target by at most half the size of a document that was small enough for the last rest of the budget, or
+    by that rest if no document was. No document is taken more than ``max_repeats`` times. Rows of one key are taken alike.
     """
     sizes = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
                                     words_in(text).alias("size"), place_of(key).alias("place")), "mix-sizes")
     plan = mixing_plan(sizes, weights, max_repeats).withColumnRenamed("source", "s")
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-        copies_of(F.col("place")).alias("copies"))
+        copies_of(F.col("place"), F.col("size")).alias("copies"))
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
