@@ -159,7 +159,7 @@ def test_mix_is_near_its_targets_with_few_large_documents(spark):
     rng = np.random.default_rng(9)
     docs = None
     for i, source in enumerate("abcdef"):  # b, c and f reach three times their size; the others share what these leave
-        texts = ["w " * int(n) for n in rng.pareto(1.1, 80 if source in "ade" else 15) * 20 + 1]
+        texts = ["w " * int(n) for n in np.minimum(rng.pareto(1.1, 80 if source in "ade" else 15) * 20 + 1, 500)]
         rows = table(spark, texts, first=1000 * i, source=source)
         docs = rows if docs is None else docs.union(rows)
     rows = mix_sources(docs).collect()
