@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triangulum.operators import (
-    arrival, communities, given_wedges, history, influence, lookalikes, recommendations, separation, squares, strong_components)
+    arrival, communities, given_wedges, history, influence, lookalikes, merges, recommendations, separation, squares, strong_components)
 from triangulum.operators.edges import simple_edges
+from triangulum.operators.erasure import erase_accounts
 from triangulum.operators.numbering import number_keys
 from triangulum.operators.separate_graphs import triangles_per_graph
 from triangulum.operators.skew import join_on_vertex
@@ -108,3 +111,32 @@ def earliest_post_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 def impersonating_accounts(spark: SparkSession, root: str) -> DataFrame:
     return lookalikes.impersonating_accounts(tables.accounts(spark, root, "account_id", "handle", "display_name", "verified"))
+
+
+def component_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Every follow that first joined two separate groups of accounts, with their sizes."""
+    return merges.component_merges(tables.follow_edges(spark, root, "src", "dst", "followed_at"))
+
+
+# Where the tables name accounts: columns of ids, and a column of text.
+NAMES_IN = {
+    "accounts": (["account_id"], None),
+    "follow_edges": (["src", "dst"], None),
+    "follow_changes": (["src", "dst"], None),
+    "saved_wedges": (["apex", "a", "b"], None),
+    "edge_lines": ([], "line"),
+    "upload_lines": (["uploader_id"], "line"),
+}
+
+
+def erase_deactivated_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Writes each table anew without the rows that name a deactivated account; returns the rows kept and removed."""
+    erased = tables.accounts(spark, root, "account_id", "status").where("status = 'deactivated'").select(F.col("account_id").alias("vertex"))
+    reports = []
+    for name, (ids, text) in NAMES_IN.items():
+        rows = tables.table(spark, root, name)
+        kept = erase_accounts(rows, erased, ids, text)
+        counts = kept.select(F.lit(1).alias("kept")).unionAll(rows.select(F.lit(0)))
+        reports.append(counts.agg(F.lit(name).alias("table_name"), F.count_if(F.col("kept") == 1).alias("kept"),
+                                  (F.count_if(F.col("kept") == 0) - F.count_if(F.col("kept") == 1)).alias("removed")))
+    return reduce(DataFrame.unionByName, reports)
