@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triangulum.operators import (
-    arrival, communities, given_wedges, history, influence, lookalikes, merges, recommendations, separation, squares, strong_components)
+    arrival, communities, cut_off, given_wedges, history, influence, lookalikes, merges, recommendations, separation, squares,
+    strong_components)
 from triangulum.operators.edges import simple_edges
 from triangulum.operators.erasure import erase_accounts
 from triangulum.operators.numbering import number_keys
@@ -118,6 +119,11 @@ def component_merges(spark: SparkSession, root: str) -> DataFrame:
     return merges.component_merges(tables.follow_edges(spark, root, "src", "dst", "followed_at"))
 
 
+def cut_off_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """How many accounts each account would cut off from their group by leaving."""
+    return cut_off.cut_off_accounts(tables.follow_edges(spark, root))
+
+
 # Where the tables name accounts: columns of ids, and a column of text.
 NAMES_IN = {
     "accounts": (["account_id"], None),
