@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triangulum.operators import (
-    arrival, communities, cut_off, given_wedges, history, influence, lookalikes, merges, recommendations, separation, squares,
-    strong_components)
+    arrival, cliques, communities, cut_off, given_wedges, history, influence, lookalikes, merges, recommendations, separation,
+    squares, strong_components)
 from triangulum.operators.edges import simple_edges
 from triangulum.operators.erasure import erase_accounts
 from triangulum.operators.numbering import number_keys
@@ -124,6 +124,11 @@ def cut_off_accounts(spark: SparkSession, root: str) -> DataFrame:
     return cut_off.cut_off_accounts(tables.follow_edges(spark, root))
 
 
+def maximal_cliques(spark: SparkSession, root: str) -> DataFrame:
+    """Circles of accounts that are all joined to one another and that nobody else could complete."""
+    return cliques.maximal_cliques(tables.follow_edges(spark, root))
+
+
 # Where the tables name accounts: columns of ids, and a column of text.
 NAMES_IN = {
     "accounts": (["account_id"], None),
