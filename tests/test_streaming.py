@@ -6,6 +6,7 @@ import random
 import pytest
 
 from triangulum.operators import changes as Ch
+from triangulum.plans import changes as jobs
 from triangulum.session import new_work_path
 from triangulum.sources import storage
 from triangulum.streaming import changes as St
@@ -161,3 +162,16 @@ def test_bursts_do_not_depend_on_the_files(spark, cuts):
     assert sorted(map(tuple, bursts_so_far(spark, bursts).collect())) == want
     sent = [tuple(r) for r in spark.read.parquet(bursts).select("account_id", "started_at", "ended_at", "follows").collect()]
     assert sorted(sent) == [b for b in want if b[2] < feed[-1][5] - datetime.timedelta(days=10, hours=6)]
+
+
+def stored_feed(spark, files):
+    """A folder of tables with a made-up change feed, stored as that many files."""
+    _, feed = made_up_feed(7)
+    root = new_work_path(spark, "tables")
+    spark.createDataFrame(feed, CHANGES).repartition(files).write.parquet(f"{root}/follow_changes.parquet")
+    return root, spark.createDataFrame(feed, CHANGES)
+
+
+def test_events_of_a_feed_stored_as_several_files(spark):
+    root, feed = stored_feed(spark, 3)
+    assert jobs.dedupe_follow_changes(spark, root).count() == feed.select("change_id").distinct().count()
