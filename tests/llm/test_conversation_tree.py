@@ -29,8 +29,8 @@ def plain_tree(conversations):
     return sorted(rows)
 
 
-# 14 bits keep few counters, so that many single nodes look shared.
-@pytest.mark.parametrize("counter_bits", [14, 23])
+# 14 bits keep few counters, so that many single nodes look shared; with 9, these often lie below nodes known to be single.
+@pytest.mark.parametrize("counter_bits", [9, 14, 23])
 def test_tree_equals_a_plain_one(spark, counter_bits):
     rng = np.random.default_rng(1)
     # Made-up turns.

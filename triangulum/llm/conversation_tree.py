@@ -122,14 +122,14 @@ def opening_tree(turns: DataFrame, conversations: DataFrame | None = None, key:
     if conversations is not None:
         ids = ids.union(conversations.select(F.col(key).cast("bigint").alias("conv")).where("conv is not null")).distinct()
     roots = ids.join(paths.where("depth = 1").select("conv", F.lit(False).alias("last")), "conv", "left").select(
-        "conv", F.lit(0).alias("depth"), *[F.lit(0).cast("bigint").alias(c) for c in NODE],
+        "conv", F.lit(False).alias("up_single"), F.lit(0).alias("depth"), *[F.lit(0).cast("bigint").alias(c) for c in NODE],
         *[F.lit(None).cast("bigint").alias(c) for c in ("up_x", "up_y")], F.lit(0).cast("bigint").alias("chars"),
         F.coalesce("last", F.lit(True)).alias("last"))
     marked = materialize(mark_singles(paths, counter_bits), "marked-openings")
     tails = marked.where("single")
-    shared = materialize(marked.where("not single").drop("single", "up_single").unionByName(roots), "shared-openings")
+    shared = materialize(marked.where("not single").drop("single").unionByName(roots), "shared-openings")
 
-    above = [F.any_value(c).alias(c) for c in ("depth", "up_x", "up_y", "chars")]
+    above = [F.any_value(c).alias(c) for c in ("depth", "up_x", "up_y", "up_single", "chars")]
     nodes = materialize(shared.groupBy(*NODE).agg(F.min("conv").alias("owner"), F.count(F.lit(1)).alias("n_convs"), *above), "shared-nodes")
     first_tails = tails.where("not up_single").select("conv", "depth", "up_x", "up_y")
     children = (nodes.select("up_x", "up_y").unionAll(first_tails.select("up_x", "up_y")).where("up_x is not null")
@@ -146,18 +146,19 @@ def opening_tree(turns: DataFrame, conversations: DataFrame | None = None, key:
     higher = Window.partitionBy("owner").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     nodes = (nodes.withColumn("saved_above", F.coalesce(F.sum("saved").over(higher), F.lit(0))).join(below, NODE)
              .join(ends_of(shared.where("last").select(*NODE, "conv")), NODE, "left")
-             .select("owner", "depth", *NODE, "up_x", "up_y", "n_convs", "n_children", "n_leaves",
+             .select("owner", "depth", *NODE, "up_x", "up_y", "up_single", "n_convs", "n_children", "n_leaves",
                      (F.col("saved_below") - F.col("saved_above")).alias("saved"), F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends")))
     nodes = materialize(nodes, "tree-nodes")
 
-    # A tail has one way on until its end; only its first turn hangs from a shared node.
+    # A tail has one way on until its end. Its nodes, and those below it that only look shared, belong to its conversation.
     tail_nodes = tails.select(
         F.col("conv").alias("owner"), "depth", *NODE, "up_x", "up_y", F.lit(1).cast("bigint").alias("n_convs"),
         (~F.col("last")).cast("bigint").alias("n_children"), F.lit(1).cast("bigint").alias("n_leaves"), F.lit(0).cast("bigint").alias("saved"),
         F.sha2(F.when(F.col("last"), F.col("conv").cast("string")).otherwise(""), 256).alias("ends"), "up_single")
-    inner = tail_nodes.where("up_single").withColumn("parent", F.col("owner"))
-    hanging = with_parents(nodes.unionByName(tail_nodes.where("not up_single").drop("up_single")), nodes)
-    return inner.drop("up_single").unionByName(hanging).select(
+    every = nodes.unionByName(tail_nodes)
+    inner = every.where("up_single").withColumn("parent", F.col("owner"))
+    hanging = with_parents(every.where("not up_single"), nodes)
+    return inner.unionByName(hanging).select(
         F.col("owner").alias(key), F.col("depth").cast("bigint").alias("depth"), F.col("parent").alias(f"parent_{key}"), "n_convs", "n_children",
         "n_leaves", F.col("saved").alias("saved_tokens"), F.col("ends").alias("ends_sha256"))
 
