@@ -175,3 +175,11 @@ def stored_feed(spark, files):
 def test_events_of_a_feed_stored_as_several_files(spark):
     root, feed = stored_feed(spark, 3)
     assert jobs.dedupe_follow_changes(spark, root).count() == feed.select("change_id").distinct().count()
+
+
+def test_bursts_of_a_feed_stored_as_several_files(spark):
+    root, feed = stored_feed(spark, 3)
+    other = new_work_path(spark, "tables")
+    feed.coalesce(1).write.parquet(f"{other}/follow_changes.parquet")
+    got = sorted(map(tuple, jobs.follow_bursts(spark, root).collect()))
+    assert got and got == sorted(map(tuple, jobs.follow_bursts(spark, other).collect()))
