@@ -183,3 +183,9 @@ def test_bursts_of_a_feed_stored_as_several_files(spark):
     feed.coalesce(1).write.parquet(f"{other}/follow_changes.parquet")
     got = sorted(map(tuple, jobs.follow_bursts(spark, root).collect()))
     assert got and got == sorted(map(tuple, jobs.follow_bursts(spark, other).collect()))
+
+
+def test_hours_of_a_feed_stored_as_several_files(spark):
+    root, _ = stored_feed(spark, 3)
+    got = sorted(map(tuple, jobs.hourly_follow_activity(spark, root).collect()))
+    assert got and got == sorted(map(tuple, jobs.hourly_follow_activity_batch(spark, root).collect()))
