@@ -189,3 +189,10 @@ def test_hours_of_a_feed_stored_as_several_files(spark):
     root, _ = stored_feed(spark, 3)
     got = sorted(map(tuple, jobs.hourly_follow_activity(spark, root).collect()))
     assert got and got == sorted(map(tuple, jobs.hourly_follow_activity_batch(spark, root).collect()))
+
+
+def test_crawl_lines_stored_as_several_files(spark):
+    root = new_work_path(spark, "tables")
+    lines = spark.range(30).selectExpr("id AS line_id", "'crawl' AS file_name", "id AS line_no", "concat(id, ' ', id + 1) AS line")
+    lines.repartition(3).write.parquet(f"{root}/edge_lines.parquet")
+    assert sorted(map(tuple, jobs.stream_ingest_edge_lines(spark, root).collect())) == [(i, i, i + 1) for i in range(30)]
