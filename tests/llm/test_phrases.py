@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from triangulum.llm.counting_filter import Packing, add_up, read_filter, write_filters
-from triangulum.llm.phrases import find_phrases
+from triangulum.llm.phrases import BLOCKS_PER_TASK, find_phrases, number_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, words int, a int"
 
@@ -63,3 +64,12 @@ def test_counting_filter_keeps_every_sequence_and_count():
             left, right, counts = read_filter(packing, row, part_bits)
             got.update(dict(zip(map(tuple, packing.unpack(left, right).tolist()), counts.tolist())))
         assert got == Counter(map(tuple, ids.tolist()))
+
+
+def test_a_task_numbers_few_blocks_whatever_their_number(spark):
+    n = 400
+    blocks = spark.range(n).selectExpr("id AS block", "'en' AS lang", "array('a', 'b') AS words", "X'0000000001000000' AS places")
+    vocabulary = spark.createDataFrame([("en", "b", 7)], "lang string, word string, id bigint")
+    rows = number_blocks(blocks, vocabulary, n).withColumn("task", F.spark_partition_id()).collect()
+    assert [(r.n, r.known) for r in rows] == [(2, [(1 << 32) + 7])] * n
+    assert max(Counter(r.task for r in rows).values()) <= 4 * BLOCKS_PER_TASK

@@ -27,6 +27,7 @@ from triangulum.session import materialize
 
 LONGEST = 4
 BLOCK_BYTES = 1 << 22
+BLOCKS_PER_TASK = 4
 PART_ENTRIES = 1 << 20  # phrases that a merging task holds at a time, about
 PIECE_END = np.zeros(256, bool)
 PIECE_END[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -70,22 +71,37 @@ def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     block += 1
 
 
+def number_blocks(blocks: DataFrame, vocabulary: DataFrame, n_blocks: int) -> DataFrame:
+    """``(n, known, places)``: the blocks with the ids of their words that are in ``vocabulary``.
+
+    ``n`` counts a block's distinct words. ``known`` has a number for each word with an id: its place in the upper 32 bits, the
+    id in the lower ones. A task's lists are all in memory, so the number of tasks grows with that of the blocks.
+    """
+    tasks = -(-n_blocks // BLOCKS_PER_TASK) or 1
+    known = F.shiftleft(F.col("at").cast("bigint"), 32).bitwiseOR(F.col("id"))
+    numbers = (blocks.select("block", "lang", F.posexplode("words").alias("at", "word")).join(vocabulary, ["lang", "word"])
+               .select("block", known.alias("known")).repartition(tasks, "block").groupBy("block").agg(F.collect_list("known").alias("known")))
+    texts = blocks.select("block", F.size("words").alias("n"), "places").repartition(tasks, "block")
+    return texts.join(numbers, "block").select("n", "known", "places")
+
+
 def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, min_count: int) -> DataFrame:
     """``(words, a)``: every phrase of two to four words of ``vocabulary``, as ids, with at least ``min_count`` places.
 
     ``blocks`` come from :func:`cut_into_blocks`; ``vocabulary`` has ``(lang, word, id)`` with ids from 1 on.
     """
-    n_words, n_ids = blocks.agg(F.coalesce(F.sum(F.octet_length("places") / 4), F.lit(0))).first()[0], vocabulary.count()
+    n_words, n_blocks = blocks.agg(F.coalesce(F.sum(F.octet_length("places") / 4), F.lit(0)), F.count(F.lit(1))).first()
+    n_ids = vocabulary.count()
     id_bits = max(2, n_ids.bit_length())
     part_bits = min(id_bits, max(0, int(n_words) // PART_ENTRIES).bit_length())
     packings = {n: Packing(n, id_bits) for n in range(2, LONGEST + 1)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.zeros(row["n"] + 1, np.int64)
-                ids[np.array(row["at"]) + 1] = row["ids"]
-                ids = ids[np.frombuffer(row["places"], "<u4")]
+            for n_distinct, known, places in zip(*batch.columns):
+                ids, known = np.zeros(n_distinct.as_py() + 1, np.int64), known.values.to_numpy()
+                ids[(known >> 32) + 1] = known & 0xFFFFFFFF
+                ids = ids[np.frombuffer(places.as_buffer(), "<u4")]
                 whole = ids > 0
                 for n, packing in packings.items():
                     whole = whole[:-1] & (ids[n - 1:] > 0)
@@ -103,7 +119,7 @@ def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, min_count: int) -> D
             return pa.RecordBatch.from_arrays([pa.array(ids.tolist(), pa.list_(pa.int64())), pa.array(counts[often])], ["words", "a"])
 
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 if (row["length"], row["part"]) != key:
                     if held:
                         yield result()
@@ -116,11 +132,7 @@ def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, min_count: int) -> D
         if held:
             yield result()
 
-    numbers = (blocks.select("block", "lang", F.posexplode("words").alias("at", "word")).join(vocabulary, ["lang", "word"])
-               .groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known")))
-    numbered = blocks.join(numbers, "block").select(
-        F.size("words").alias("n"), F.col("known.at").alias("at"), F.col("known.id").alias("ids"), "places")
-    filters = numbered.mapInArrow(count, SCHEMA)
+    filters = number_blocks(blocks, vocabulary, n_blocks).mapInArrow(count, SCHEMA)
     order = ["length", "part"]
     return filters.repartition(*order).sortWithinPartitions(*order).mapInArrow(merge, "words array<bigint>, a bigint")
 
