@@ -3,6 +3,7 @@ product or nested-loop join, and the same answers with broadcast joins disabled.
 
 from conftest import edges_df
 from triangulum.operators import degrees as D
+from triangulum.operators import history
 from triangulum.operators import triangles as T
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -30,3 +31,10 @@ def test_counts_without_broadcast_joins(spark):
         assert T.count_triangles_by_degree(D.edge_degrees(df)).collect()[0][0] == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_snapshot_is_shuffled_once_for_follow_periods(spark):
+    follows = spark.createDataFrame([], "src bigint, dst bigint, followed_at timestamp")
+    changes = spark.createDataFrame([], "change_id bigint, src bigint, dst bigint, op string, event_at timestamp, ingested_at timestamp")
+    text = plan_text(history.follow_periods(follows.unionAll(follows), changes.unionAll(changes)))
+    assert text.count("Exchange hashpartitioning(") == 2, text  # the events by id, then all by pair

@@ -47,9 +47,9 @@ def follow_back_examples(follows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def count_steps(periods: DataFrame) -> DataFrame:
     """``(vertex, at, followers, following, mutual)``: how each start and end of a follow changes an account's counts."""
-    back = periods.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("followed_at").alias("b_from"), F.col("unfollowed_at").alias("b_until"))
+    back = periods.where("src > dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("followed_at").alias("b_from"), F.col("unfollowed_at").alias("b_until"))
     start, end = F.greatest("followed_at", "b_from"), F.least("unfollowed_at", "b_until")  # an open end is null and ignored
-    mutual = periods.join(back, ["src", "dst"]).select("src", "dst", start.alias("followed_at"), end.alias("unfollowed_at")).where(
+    mutual = periods.where("src < dst").join(back, ["src", "dst"]).select("src", "dst", start.alias("followed_at"), end.alias("unfollowed_at")).where(
         "unfollowed_at is null or followed_at < unfollowed_at")
 
     def steps(rows: DataFrame, vertex: str, *changes: int) -> DataFrame:
@@ -57,13 +57,14 @@ def count_steps(periods: DataFrame) -> DataFrame:
                                          *[F.lit(sign * n).cast("bigint").alias(c) for c, n in zip(COUNTS, changes)])
         return rows.select(F.inline(F.array(at("followed_at", 1), at("unfollowed_at", -1)))).where("at is not null")
 
-    return steps(periods, "dst", 1, 0, 0).unionAll(steps(periods, "src", 0, 1, 0)).unionAll(steps(mutual, "src", 0, 0, 1))
+    return steps(periods, "dst", 1, 0, 0).unionAll(steps(periods, "src", 0, 1, 0)).unionAll(
+        steps(mutual, "src", 0, 0, 1)).unionAll(steps(mutual, "dst", 0, 0, 1))
 
 
 def counts_before(steps: DataFrame, moments: DataFrame) -> DataFrame:
     """The sums of ``steps`` before each of the distinct ``moments(vertex, at)``.
 
-    Whole days are added up first, so no task sorts more than an account's days or its steps of one day.
+    Whole days are added up first, so no task sorts more than an account's days or its steps of one day. Only days with a moment go on.
     """
     steps = steps.withColumn("day", utc_date("at"))
     moments = moments.withColumn("day", utc_date("at"))
@@ -71,8 +72,9 @@ def counts_before(steps: DataFrame, moments: DataFrame) -> DataFrame:
     days = moments.select("vertex", "day").distinct()
     sums = lambda window: [F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in COUNTS]
     earlier = Window.partitionBy("vertex").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    by_day = steps.unionByName(moments.select("vertex", "at", *nothing, "day")).groupBy("vertex", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    by_day = by_day.select("vertex", "day", *sums(earlier)).toDF("vertex", "day", *[f"{c}_earlier" for c in COUNTS])
+    by_day = (steps.withColumn("asked", F.lit(False)).unionByName(moments.select("vertex", "at", *nothing, "day", F.lit(True).alias("asked")))
+              .groupBy("vertex", "day").agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("asked").alias("asked")))
+    by_day = by_day.select("vertex", "day", "asked", *sums(earlier)).where("asked").drop("asked").toDF("vertex", "day", *[f"{c}_earlier" for c in COUNTS])
     same_day = (steps.join(days, ["vertex", "day"], "left_semi").withColumn("is_step", F.lit(True))
                 .unionByName(moments.select("vertex", "at", *nothing, "day", F.lit(False).alias("is_step"))))
     so_far = Window.partitionBy("vertex", "day").orderBy("at", "is_step").rowsBetween(Window.unboundedPreceding, 0)

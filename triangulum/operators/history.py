@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triangulum.functions.times import MICROS_PER_DAY
-from triangulum.operators.changes import FOLLOW, snapshot_pairs, valid_changes
+from triangulum.operators.changes import FOLLOW, valid_changes
 from triangulum.operators.triangles import Graph, attributed_triangles
 
 
@@ -18,8 +18,9 @@ def follow_periods(follows: DataFrame, changes: DataFrame) -> DataFrame:
     isn't, changes nothing. ``unfollowed_at`` is null while the period lasts; a period that ends at
     or before its start is left out.
     """
-    step = F.struct("at", "id")
-    start = snapshot_pairs(follows).select("src", "dst", F.lit(0).alias("source"), F.col("followed_at").alias("at"),
+    # Repeated follows of the snapshot change nothing after the earliest; one without a time counts only if no other has one.
+    step = F.struct(((F.col("source") == 0) & F.col("at").isNull()).alias("untimed"), "at", "id")
+    start = follows.where("src != dst").select("src", "dst", F.lit(0).alias("source"), F.col("followed_at").alias("at"),
                                            F.lit(None).cast("bigint").alias("id"), F.lit(True).alias("on"))
     feed = valid_changes(changes).select("src", "dst", F.lit(1).alias("source"), F.col("event_at").alias("at"),
                                          F.col("change_id").alias("id"), (F.col("op") == FOLLOW).alias("on"))
