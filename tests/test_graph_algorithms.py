@@ -108,6 +108,23 @@ def test_components_cores_trusses(spark):
         assert {(a, b): t for a, b, t in K.truss_numbers(g).collect()} == truss_numbers(adj)
 
 
+def test_core_numbers_pass_on_changes_only(spark, monkeypatch):
+    items = []
+    count = K.value_counts
+    monkeypatch.setattr(K, "value_counts", lambda rows: items.append(rows.count()) or count(rows))
+    path = [(v, v + 1) for v in range(9)]
+    cores = dict(map(tuple, K.core_numbers(Graph.from_follows(edges_df(spark, path))).collect()))
+    assert cores == core_numbers(adjacency(path))
+    # In each round one vertex from either end falls; it tells its two neighbors its old and its new estimate.
+    assert len(items) > 3 and max(items[1:]) <= 8
+
+
+def test_core_numbers_with_neighbors_in_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(K, "LIST_LENGTH", 2)
+    rows = random_rows(4)
+    assert dict(map(tuple, K.core_numbers(Graph.from_follows(edges_df(spark, rows))).collect())) == core_numbers(adjacency(rows))
+
+
 def test_local_clustering_and_components_triangles(spark):
     rows = random_rows(3)
     adj = adjacency(rows)
