@@ -1,13 +1,14 @@
 """Phrase mining against a plain recount, and the counting filters against a dictionary."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from triangulum.llm.counting_filter import Packing, add_up, read_filter, write_filters
-from triangulum.llm.phrases import BLOCKS_PER_TASK, find_phrases, number_blocks
+from triangulum.llm.phrases import BLOCKS_PER_TASK, find_phrases, number_blocks, number_words
 
 SCHEMA = "doc_id bigint, text string, lang string, words int, a int"
 
@@ -53,6 +54,21 @@ def test_phrases_equal_a_recount(spark):
     assert find_phrases(docs.limit(0)).count() == 0
 
 
+def test_numbering_words_takes_little_memory_and_finds_each_word():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(x) for x in rng.choice(["New", "york", "é", "a,b", "Of"], (150_000, 6)).tolist()]
+    texts.insert(70_000, "Y" * 600_000 + " end")
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    tracemalloc.start()
+    words, counts, places = number_words(data, np.cumsum([0] + [len(t.encode()) for t in texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(data)
+    expected = [w for t in texts for w in re.findall(r"[^ ,]+", t.lower())]
+    assert dict(zip(words.to_pylist(), counts.tolist())) == Counter(expected)
+    assert np.array(words.to_pylist(), object)[places[places > 0] - 1].tolist() == expected
+
+
 def test_counting_filter_keeps_every_sequence_and_count():
     rng = np.random.default_rng(2)
     for length, id_bits, part_bits in ((2, 2, 2), (2, 14, 3), (3, 17, 0), (4, 32, 5)):

@@ -27,6 +27,7 @@ from triangulum.session import materialize
 
 LONGEST = 4
 BLOCK_BYTES = 1 << 22
+HASHED_BYTES = 1 << 18  # text whose words are hashed at a time; this takes about 80 bytes for each of its bytes
 BLOCKS_PER_TASK = 4
 PART_ENTRIES = 1 << 20  # phrases that a merging task holds at a time, about
 PIECE_END = np.zeros(256, bool)
@@ -38,17 +39,27 @@ LOWER[65:91] += 32
 UNKNOWN = "und"
 
 
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each word ``[start, end)``, of the lower-cased word; words that start in the same stretch are hashed together."""
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+    hashes = np.zeros(len(starts), np.uint64)
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        if i < j:
+            a, b = starts[i], ends[j - 1]
+            hashes[i:j] = spans_hash(byte_codes(True)[data[a:b]], starts[i:j] - a, ends[i:j] - a)
+    return hashes
+
+
 def number_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of some texts, how often each occurs, and the texts as places in that list.
 
     Places count from 1; a 0 stands before every piece.
     """
     starts, ends, first = word_bounds(data, offsets, WORD_END)
-    _, where, number, counts = np.unique(spans_hash(byte_codes(True)[data], starts, ends),
-                                         return_index=True, return_inverse=True, return_counts=True)
+    _, where, number, counts = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True, return_counts=True)
     lengths = (ends - starts)[where]
     words = binary_rows(LOWER[data[ragged(starts[where], lengths)]], lengths).cast(pa.large_string())
-    pieces = np.cumsum(PIECE_END[data])[starts]
+    pieces = np.searchsorted(np.flatnonzero(PIECE_END[data]), starts)
     new = np.ones(len(starts), bool)
     new[1:] = pieces[1:] != pieces[:-1]
     new[first[first < len(starts)]] = True
@@ -69,6 +80,7 @@ def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())),
                                    ("counts", pa.list_(pa.int64())), ("places", pa.binary())]))
                     block += 1
+    pa.default_memory_pool().release_unused()  # the worker process stays while later steps need the memory
 
 
 def number_blocks(blocks: DataFrame, vocabulary: DataFrame, n_blocks: int) -> DataFrame:
