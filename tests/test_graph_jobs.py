@@ -80,3 +80,14 @@ def test_influence_solves_its_equation(spark):
     got = [score for _, score in rows(influence.account_influence(df))]
     np.testing.assert_allclose(got, want, rtol=1e-5)
     assert rows(influence.account_influence(df.where("false"))) == []
+
+
+def test_influence_settles_early_in_closed_circles(spark, monkeypatch):
+    # Accounts that only follow each other pass differences back and forth for about 90 rounds if nothing is mixed.
+    written, keep = [], influence.Rounds.keep
+    monkeypatch.setattr(influence.Rounds, "keep", lambda self, df: written.append(1) or keep(self, df))
+    df = spark.createDataFrame([(1, 2), (2, 1), (3, 4), (4, 3), (5, 1), (6, 1), (6, 5)], "src bigint, dst bigint")
+    got = dict(rows(influence.account_influence(df)))
+    assert len(written) < 45
+    for account, received in ((1, got[2] + got[5] + got[6] / 2), (2, got[1]), (3, got[4]), (4, got[3]), (5, got[6] / 2), (6, 0)):
+        np.testing.assert_allclose(got[account], 0.15 / 6 + 0.85 * received, rtol=1e-6)
